@@ -7,11 +7,12 @@ with both times as UTC ``TIMESTAMP_NTZ``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
 from slotwatch.functions.joins import fits
+from slotwatch.plans.workspace import checkpoint_root
 from slotwatch.keys import DEFAULT_TZ, SLOT
 
 REQUIRED_RAW = ["appointment_time", "age_group", "center_id", "test_type", "grab_time"]
@@ -34,9 +35,9 @@ def require_columns(df: DataFrame, columns: list[str], what: str = "input") -> N
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def _time_columns(tz: str) -> list[Column]:
-    """``_utc`` and ``_time_reason`` (null when valid) of ``appointment_time``."""
-    wall = T.parse_time_text("appointment_time", with_seconds=True)
+def _time_columns(text: Column, tz: str) -> list[Column]:
+    """``_utc`` and ``_time_reason`` (null when valid) of an appointment text."""
+    wall = T.parse_time_text(text, with_seconds=True)
     return [
         T.to_utc(wall, tz).alias("_utc"),
         F.when(wall.isNull(), F.lit("bad_appointment"))
@@ -46,39 +47,97 @@ def _time_columns(tz: str) -> list[Column]:
     ]
 
 
-def appointment_times(texts: DataFrame, tz: str) -> DataFrame:
-    """For each distinct appointment text: its UTC instant (``_utc``), or why
-    it has none (``_time_reason``, null when the text is a valid wall time)."""
-    return texts.select("appointment_time", *_time_columns(tz))
+def _grab_column(text: Column) -> Column:
+    return T.parse_time_text(text, with_seconds=False).alias("_grab")
 
 
-def _checked(raw: DataFrame, tz: str) -> DataFrame:
+def value_lookup(raw: DataFrame, tz: str) -> DataFrame:
+    """Distinct values of the three text columns that need work, tagged by
+    column (``a`` appointment, ``g`` grab, ``age`` age group), with what that
+    work gives: ``_utc`` and ``_time_reason`` of an appointment text, ``_grab``
+    of a grab text, ``_age_rank`` (ascending order) of an age group.
+
+    Its size is bounded by distinct values (appointment texts by the minutes
+    of the calendar span, grab texts by the runs), not by rows.
+    """
+    tagged = raw.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("a").alias("kind"), F.col("appointment_time").alias("text")),
+                F.struct(F.lit("g").alias("kind"), F.col("grab_time").alias("text")),
+                F.struct(F.lit("age").alias("kind"), F.col("age_group").alias("text")),
+            )
+        ).alias("v")
+    ).select("v.kind", "v.text").distinct()
+    is_a = F.col("kind") == "a"
+    # The wall time is parsed once and reused by every check.
+    walls = tagged.withColumn("_wall", F.when(is_a, T.parse_time_text("text", with_seconds=True)))
+    utc = walls.withColumn("_utc", T.to_utc("_wall", tz))
+    rank = F.when(
+        (F.col("kind") == "age") & F.col("text").isNotNull(),
+        F.row_number().over(Window.partitionBy("kind").orderBy(F.col("text").asc_nulls_last())),
+    )
+    return utc.select(
+        "kind",
+        "text",
+        "_utc",
+        F.when(is_a & F.col("_wall").isNull(), F.lit("bad_appointment"))
+        .when(is_a & (T.to_wall("_utc", tz) != F.col("_wall")), F.lit("nonexistent_local_time"))
+        .when(is_a & T.is_ambiguous("_wall", tz), F.lit("ambiguous_local_time"))
+        .alias("_time_reason"),
+        F.when(F.col("kind") == "g", T.parse_time_text("text", with_seconds=False)).alias("_grab"),
+        rank.cast("int").alias("_age_rank"),
+    )
+
+
+def _probe(raw: DataFrame, lookup: DataFrame, kind: str, column: str, keep: list[str]) -> DataFrame:
+    """Left join of ``raw`` with the lookup rows of one kind on the text.
+
+    The hash table is keyed by a 64-bit hash of the text (a null text hashes
+    to the seed), and the text itself is compared as a residual condition,
+    so the match is exact while each probe hashes one long.
+    """
+    side = lookup.filter(F.col("kind") == kind).select(
+        F.xxhash64("text").alias("_h"), F.col("text").alias("_t"), *keep
+    )
+    cond = (F.xxhash64(raw[column]) == side["_h"]) & raw[column].eqNullSafe(side["_t"])
+    return raw.join(F.broadcast(side), cond, "left").drop("_h", "_t")
+
+
+def _checked(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
     """Raw rows plus the parsed times and the first failing check (null if
-    valid).
+    valid), and ``_age_rank`` (order rank of the age group).
 
     Time-zone conversion and the checks for skipped and repeated hours are the
-    costly part of preparation. They depend on the appointment text only, and
-    distinct texts are bounded by the calendar (one per minute of the span at
-    most), not by the number of rows. So they are evaluated once per distinct
-    text and joined back by broadcast; when the distinct texts exceed the
-    broadcast bound, they are evaluated inline on every row instead.
+    costly part of preparation. They depend on the text only, and distinct
+    texts are far fewer than rows, so they are evaluated once per distinct
+    value into a lookup, which is checkpointed to the shared checkpoint
+    folder (one job, lineage cut) and joined back by broadcast: every row then
+    costs a few hash probes. When the lookup exceeds the broadcast bound, the
+    work is done inline on every row instead. Returns the rows and the lookup
+    (None when it was not used).
     """
-    texts = raw.select("appointment_time").distinct()
-    if fits(texts):
-        lookup = appointment_times(texts, tz).withColumnRenamed("appointment_time", "_text")
-        df = raw.join(
-            F.broadcast(lookup), raw["appointment_time"].eqNullSafe(lookup["_text"]), "left"
-        ).drop("_text")
+    checkpoint_root(raw.sparkSession)
+    lookup = value_lookup(raw, tz).checkpoint(eager=True)
+    used_lookup = fits(lookup)
+    if used_lookup:
+        df = _probe(raw, lookup, "a", "appointment_time", ["_utc", "_time_reason"])
+        df = _probe(df, lookup, "g", "grab_time", ["_grab"])
+        df = _probe(df, lookup, "age", "age_group", ["_age_rank"])
     else:
-        df = raw.select(*raw.columns, *_time_columns(tz))
-    grab = T.parse_time_text("grab_time", with_seconds=False)
+        df = raw.select(
+            *raw.columns,
+            *_time_columns(F.col("appointment_time"), tz),
+            _grab_column(F.col("grab_time")),
+            F.lit(None).cast("int").alias("_age_rank"),
+        )
     reason: Column = (
         F.when(F.col("center_id").isNull(), F.lit("null_id"))
         .when(F.col("test_type").isNull(), F.lit("null_test"))
         .when(F.col("_grab").isNull(), F.lit("bad_grab"))
         .otherwise(F.col("_time_reason"))
     )
-    return df.withColumn("_grab", grab).withColumn("_reason", reason)
+    return df.withColumn("_reason", reason), (lookup if used_lookup else None)
 
 
 def invalid_rows(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -88,11 +147,11 @@ def invalid_rows(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     table and compared with the input one row for one row.
     """
     require_columns(raw, REQUIRED_RAW, "raw snapshot")
+    checked, _ = _checked(raw, tz)
     return (
-        _checked(raw, tz)
-        .filter(F.col("_reason").isNotNull())
+        checked.filter(F.col("_reason").isNotNull())
         .withColumnRenamed("_reason", "reason")
-        .drop("_utc", "_time_reason", "_grab")
+        .drop("_utc", "_time_reason", "_grab", "_age_rank")
     )
 
 
@@ -114,20 +173,26 @@ def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     most one row per run, so no partition can be skewed by a hot series.
     """
     require_columns(raw, REQUIRED_RAW, "raw snapshot")
-    valid = _checked(raw, tz).filter(F.col("_reason").isNull())
+    checked, values = _checked(raw, tz)
+    valid = checked.filter(F.col("_reason").isNull())
     typed = valid.select(
         F.col("center_id").cast("bigint").alias("id"),
         F.col("test_type").alias("test"),
         F.col("age_group"),
+        F.col("_age_rank"),
         F.col("_utc").alias("appointment"),
         F.col("_grab").alias("grab"),
-    )
-    return (
-        typed.repartition(*SLOT)
-        .groupBy(*SLOT, "grab")
-        .agg(F.max("age_group").alias("age_group"))
-        .select("id", "test", "age_group", "appointment", "grab")
-    )
+    ).repartition(*SLOT)
+    if values is not None:
+        # Hash aggregation on the age rank, mapped back to the text after.
+        ranked = typed.groupBy(*SLOT, "grab").agg(F.max("_age_rank").alias("_age_rank"))
+        ages = F.broadcast(
+            values.filter(F.col("kind") == "age").select(F.col("text").alias("age_group"), "_age_rank")
+        )
+        out = ranked.join(ages, "_age_rank", "left")
+    else:
+        out = typed.groupBy(*SLOT, "grab").agg(F.max("age_group").alias("age_group"))
+    return out.select("id", "test", "age_group", "appointment", "grab")
 
 
 def last_grab(schedule: DataFrame) -> Column:
