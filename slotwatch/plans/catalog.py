@@ -19,6 +19,7 @@ from slotwatch.operators import prepare as P
 from slotwatch.operators import profile as Pr
 from slotwatch.operators import spine as Sp
 from slotwatch.operators import waits as Wt
+from slotwatch.plans.workspace import checkpoint_root
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,9 +32,23 @@ def raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The prepared schedule, lazily (for queries that run as one job)."""
     return P.prepare_schedule(raw_snapshots(spark, data_dir), tz)
 
 
+def materialized_schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The prepared schedule checkpointed to the shared checkpoint folder.
+
+    Lifecycle queries run a size check on the per-series grab table before
+    broadcasting it, then the query itself; both read this one materialized
+    copy instead of preparing the schedule twice, and the lineage is cut. The
+    checkpoint keeps the slot-key partitioning, so later per-slot steps do
+    not shuffle.
+    """
+    checkpoint_root(spark)
+    return schedule(spark, data_dir, tz).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- preparation
 
 
@@ -65,32 +80,32 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every past slot at every run of its series."""
-    return L.history(schedule(spark, data_dir))
+    return L.history(materialized_schedule(spark, data_dir))
 
 
 def history_all_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of all slots, future ones included."""
-    return L.history(schedule(spark, data_dir), past_only=False)
+    return L.history(materialized_schedule(spark, data_dir), past_only=False)
 
 
 def history_since_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past-slot history starting at each slot's first sighting."""
-    return L.history(schedule(spark, data_dir), since_first_seen=True)
+    return L.history(materialized_schedule(spark, data_dir), since_first_seen=True)
 
 
 def history_of_past_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History computed after restricting the schedule to past slots."""
-    return L.history(P.past_slots(schedule(spark, data_dir)))
+    return L.history(P.past_slots(materialized_schedule(spark, data_dir)))
 
 
 def final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past slot's last run before its time and its status then."""
-    return L.final_status_from_schedule(schedule(spark, data_dir))
+    return L.final_status_from_schedule(materialized_schedule(spark, data_dir))
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking and cancellation of past slots."""
-    return L.activity_from_schedule(schedule(spark, data_dir))
+    return L.activity_from_schedule(materialized_schedule(spark, data_dir))
 
 
 def first_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +332,7 @@ def distance_booking_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def booking_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out slots with their booking label and the model's prediction."""
-    sched = schedule(spark, data_dir)
+    sched = materialized_schedule(spark, data_dir)
     features = M.outcome_features(
         L.final_status_from_schedule(sched), Po.first_appearance(sched), sched,
         table(spark, data_dir, "centers"),

@@ -37,7 +37,17 @@ def strip(col: str):
 
 
 def ok_pages(pages: DataFrame, kind: str) -> DataFrame:
-    return pages.filter((F.col("kind") == kind) & (F.col("status") == 200))
+    """Fetched pages of one kind, spread over the cluster for parsing.
+
+    Parsing is the costly part, so when the stored pages arrive in fewer
+    partitions than there are task slots (a few large files), they are
+    hash-partitioned by page id first; many input files need no shuffle.
+    """
+    ok = pages.filter((F.col("kind") == kind) & (F.col("status") == 200))
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        ok = ok.repartition(2 * slots, "page_id")
+    return ok
 
 
 def _listing_rows(pdf: pd.DataFrame) -> list[dict]:
