@@ -35,6 +35,7 @@ def join_lookup(
     size_rows: DataFrame | None = None,
     salt_by: str | None = None,
     salts: int = SALTS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with a lookup table.
 
@@ -43,10 +44,12 @@ def join_lookup(
     keeps its partitioning. Otherwise the join shuffles; with ``salt_by`` the
     big side is spread over ``salts`` sub-keys (hash of that column) and the
     small side is replicated once per salt, so one hot key cannot land in a
-    single task.
+    single task. ``known_rows``, a proven upper bound on the table's rows,
+    saves the counting job when it is within the bound.
     """
     on = list(on)
-    if fits(size_rows if size_rows is not None else small, max_rows):
+    small_enough = known_rows is not None and known_rows <= max_rows
+    if small_enough or fits(size_rows if size_rows is not None else small, max_rows):
         return big.join(F.broadcast(small), on, how)
     if salt_by is None:
         return big.join(small, on, how)

@@ -80,7 +80,7 @@ def _restrict(schedule: DataFrame, cutoff: Column | None) -> DataFrame:
     return schedule.filter(F.col("appointment") <= cutoff)
 
 
-def _slots_with_series_grabs(schedule: DataFrame, cutoff: Column | None) -> DataFrame:
+def _slots_with_series_grabs(schedule: DataFrame, cutoff: Column | None, bound: int | None = None) -> DataFrame:
     """Per slot: the grabs it was seen at, its first and last sighting up to
     its time, joined with the sorted grabs of its series."""
     slots = (
@@ -93,7 +93,9 @@ def _slots_with_series_grabs(schedule: DataFrame, cutoff: Column | None) -> Data
         )
     )
     grabs = series_grabs(schedule)
-    return join_lookup(slots, _series_grab_arrays(grabs), SERIES, size_rows=grabs, salt_by="appointment")
+    return join_lookup(
+        slots, _series_grab_arrays(grabs), SERIES, size_rows=grabs, salt_by="appointment", known_rows=bound
+    )
 
 
 def _grabs_up_to_slot(since_first_seen: bool = False) -> Column:
@@ -115,6 +117,7 @@ def history(
     past_only: bool = True,
     as_of: Column | str | None = None,
     since_first_seen: bool = False,
+    series_grab_bound: int | None = None,
 ) -> DataFrame:
     """Status of every slot at every grab of its series up to the slot time.
 
@@ -126,7 +129,8 @@ def history(
 
     Listed pairs come straight from the schedule; the missing ones are the
     series grabs minus the slot's sightings (a hash-set difference per slot),
-    so no big-to-big join is needed.
+    so no big-to-big join is needed. ``series_grab_bound`` (a proven upper
+    bound on the schedule's (series, grab) pairs) saves the size check.
     """
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
     cutoff = _cutoff(schedule, past_only, as_of)
@@ -135,7 +139,7 @@ def history(
         .filter(F.col("grab") <= F.col("appointment"))
         .select(*SLOT, "grab", F.lit(AVAILABLE).alias("status"))
     )
-    booked = _slots_with_series_grabs(schedule, cutoff).select(
+    booked = _slots_with_series_grabs(schedule, cutoff, series_grab_bound).select(
         *SLOT,
         F.explode(F.array_except(_grabs_up_to_slot(since_first_seen), F.col("seen"))).alias("grab"),
         F.lit(BOOKED).alias("status"),
@@ -182,13 +186,16 @@ def final_status(history_df: DataFrame) -> DataFrame:
 
 
 def final_status_from_schedule(
-    schedule: DataFrame, past_only: bool = True, as_of: Column | str | None = None
+    schedule: DataFrame,
+    past_only: bool = True,
+    as_of: Column | str | None = None,
+    series_grab_bound: int | None = None,
 ) -> DataFrame:
     """Final status without building the history: the last series grab at or
     before the slot, and ``available`` exactly when the slot was seen there."""
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
     cutoff = _cutoff(schedule, past_only, as_of)
-    up_to = _slots_with_series_grabs(schedule, cutoff).withColumn("_up_to", _grabs_up_to_slot())
+    up_to = _slots_with_series_grabs(schedule, cutoff, series_grab_bound).withColumn("_up_to", _grabs_up_to_slot())
     last = F.element_at("_up_to", -1)
     return up_to.filter(F.size("_up_to") > 0).select(
         *SLOT,
@@ -225,6 +232,7 @@ def activity_from_schedule(
     past_only: bool = True,
     as_of: Column | str | None = None,
     since_first_seen: bool = False,
+    series_grab_bound: int | None = None,
 ) -> DataFrame:
     """Bookings and cancellations without building the history.
 
@@ -244,7 +252,7 @@ def activity_from_schedule(
         .select(*SLOT, "grab")
     )
     neighbours = grab_neighbours(schedule)
-    s = join_lookup(sightings, neighbours, SERIES + ["grab"])
+    s = join_lookup(sightings, neighbours, SERIES + ["grab"], known_rows=series_grab_bound)
     w = Window.partitionBy(*SLOT).orderBy("grab")
     s = s.withColumn("prev_seen", F.lag("grab").over(w)).withColumn("next_seen", F.lead("grab").over(w))
 

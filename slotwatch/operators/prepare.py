@@ -53,8 +53,8 @@ def _grab_column(text: Column) -> Column:
 
 def value_lookup(raw: DataFrame, tz: str) -> DataFrame:
     """Distinct values of the three text columns that need work, tagged by
-    column (``a`` appointment, ``g`` grab, ``age`` age group), with what that
-    work gives: ``_utc`` and ``_time_reason`` of an appointment text, ``_grab``
+    column (``a`` appointment, ``g`` grab, ``age`` age group, ``s`` series
+    key, kept only for counting), with what that work gives: ``_utc`` and ``_time_reason`` of an appointment text, ``_grab``
     of a grab text, ``_age_rank`` (ascending order) of an age group.
 
     Its size is bounded by distinct values (appointment texts by the minutes
@@ -66,6 +66,10 @@ def value_lookup(raw: DataFrame, tz: str) -> DataFrame:
                 F.struct(F.lit("a").alias("kind"), F.col("appointment_time").alias("text")),
                 F.struct(F.lit("g").alias("kind"), F.col("grab_time").alias("text")),
                 F.struct(F.lit("age").alias("kind"), F.col("age_group").alias("text")),
+                F.struct(
+                    F.lit("s").alias("kind"),
+                    F.concat_ws("\u0001", F.col("center_id").cast("string"), F.col("test_type")).alias("text"),
+                ),
             )
         ).alias("v")
     ).select("v.kind", "v.text").distinct()
@@ -160,18 +164,9 @@ def invalid_counts(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return invalid_rows(raw, tz).groupBy("reason").count().withColumnRenamed("count", "rows")
 
 
-def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Typed, deduplicated schedule of free slots per run.
-
-    Valid rows have a center id and test, a grab time ``yyyy-MM-dd HH:mm`` in
-    UTC, and an appointment ``yyyy-MM-dd HH:mm[:ss]`` that is a real calendar
-    time naming exactly one instant in ``tz``. Two texts of the same instant
-    give one row; ``age_group`` is the largest non-null value of the key.
-
-    The rows are hash-partitioned by slot before the dedup, so the dedup and
-    every later per-slot aggregate or window reuse one shuffle; a slot has at
-    most one row per run, so no partition can be skewed by a hot series.
-    """
+def _prepare(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
+    """The schedule and the value lookup it used (None when the work was
+    done inline); see ``prepare_schedule``."""
     require_columns(raw, REQUIRED_RAW, "raw snapshot")
     checked, values = _checked(raw, tz)
     valid = checked.filter(F.col("_reason").isNull())
@@ -192,7 +187,34 @@ def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         out = ranked.join(ages, "_age_rank", "left")
     else:
         out = typed.groupBy(*SLOT, "grab").agg(F.max("age_group").alias("age_group"))
-    return out.select("id", "test", "age_group", "appointment", "grab")
+    return out.select("id", "test", "age_group", "appointment", "grab"), values
+
+
+def prepare_schedule_bounded(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, int | None]:
+    """``prepare_schedule`` plus a proven upper bound on the number of
+    (series, grab) pairs of the schedule (None when unknown): distinct series
+    keys times distinct grab texts, read off the small value lookup."""
+    schedule, values = _prepare(raw, tz)
+    if values is None:
+        return schedule, None
+    kinds = values.filter(F.col("kind").isin("s", "g")).groupBy("kind").count()
+    counts = {r["kind"]: r["count"] for r in kinds.collect()}
+    return schedule, counts.get("s", 0) * counts.get("g", 0)
+
+
+def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Typed, deduplicated schedule of free slots per run.
+
+    Valid rows have a center id and test, a grab time ``yyyy-MM-dd HH:mm`` in
+    UTC, and an appointment ``yyyy-MM-dd HH:mm[:ss]`` that is a real calendar
+    time naming exactly one instant in ``tz``. Two texts of the same instant
+    give one row; ``age_group`` is the largest non-null value of the key.
+
+    The rows are hash-partitioned by slot before the dedup, so the dedup and
+    every later per-slot aggregate or window reuse one shuffle; a slot has at
+    most one row per run, so no partition can be skewed by a hot series.
+    """
+    return _prepare(raw, tz)[0]
 
 
 def last_grab(schedule: DataFrame) -> Column:

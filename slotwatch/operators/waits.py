@@ -82,3 +82,18 @@ def approx_open_window_quantiles(windows: DataFrame, accuracy: int = 10000) -> D
     return windows.groupBy(*SERIES).agg(q.alias("_q")).select(
         *SERIES, F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
     )
+
+
+def booking_lead_time(activity_df: DataFrame) -> DataFrame:
+    """Per series: bookings, and the mean, shortest and longest time in hours
+    between a booking (the grab that first missed the slot) and the
+    appointment it took."""
+    books = activity_df.filter(F.col("action") == "book").withColumn(
+        "_lead", T.seconds_between("grab", "appointment") / 3600.0
+    )
+    return books.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg("_lead").alias("mean_lead_hours"),
+        F.min("_lead").alias("min_lead_hours"),
+        F.max("_lead").alias("max_lead_hours"),
+    )

@@ -19,7 +19,6 @@ from slotwatch.operators import prepare as P
 from slotwatch.operators import profile as Pr
 from slotwatch.operators import spine as Sp
 from slotwatch.operators import waits as Wt
-from slotwatch.plans.workspace import checkpoint_root
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,17 +35,11 @@ def schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFr
     return P.prepare_schedule(raw_snapshots(spark, data_dir), tz)
 
 
-def materialized_schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The prepared schedule checkpointed to the shared checkpoint folder.
-
-    Lifecycle queries run a size check on the per-series grab table before
-    broadcasting it, then the query itself; both read this one materialized
-    copy instead of preparing the schedule twice, and the lineage is cut. The
-    checkpoint keeps the slot-key partitioning, so later per-slot steps do
-    not shuffle.
-    """
-    checkpoint_root(spark)
-    return schedule(spark, data_dir, tz).checkpoint(eager=True)
+def bounded_schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> tuple[DataFrame, int | None]:
+    """The prepared schedule and a proven upper bound on its (series, grab)
+    pairs, which lets lifecycle operators broadcast the per-series grab
+    tables without a separate counting job."""
+    return P.prepare_schedule_bounded(raw_snapshots(spark, data_dir), tz)
 
 
 # ---------------------------------------------------------------- preparation
@@ -80,32 +73,38 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every past slot at every run of its series."""
-    return L.history(materialized_schedule(spark, data_dir))
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.history(sched, series_grab_bound=bound)
 
 
 def history_all_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of all slots, future ones included."""
-    return L.history(materialized_schedule(spark, data_dir), past_only=False)
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.history(sched, past_only=False, series_grab_bound=bound)
 
 
 def history_since_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past-slot history starting at each slot's first sighting."""
-    return L.history(materialized_schedule(spark, data_dir), since_first_seen=True)
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.history(sched, since_first_seen=True, series_grab_bound=bound)
 
 
 def history_of_past_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History computed after restricting the schedule to past slots."""
-    return L.history(P.past_slots(materialized_schedule(spark, data_dir)))
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.history(P.past_slots(sched), series_grab_bound=bound)
 
 
 def final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past slot's last run before its time and its status then."""
-    return L.final_status_from_schedule(materialized_schedule(spark, data_dir))
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.final_status_from_schedule(sched, series_grab_bound=bound)
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking and cancellation of past slots."""
-    return L.activity_from_schedule(materialized_schedule(spark, data_dir))
+    sched, bound = bounded_schedule(spark, data_dir)
+    return L.activity_from_schedule(sched, series_grab_bound=bound)
 
 
 def first_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,9 +331,14 @@ def distance_booking_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def booking_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out slots with their booking label and the model's prediction."""
-    sched = materialized_schedule(spark, data_dir)
+    sched, bound = bounded_schedule(spark, data_dir)
     features = M.outcome_features(
-        L.final_status_from_schedule(sched), Po.first_appearance(sched), sched,
+        L.final_status_from_schedule(sched, series_grab_bound=bound), Po.first_appearance(sched), sched,
         table(spark, data_dir, "centers"),
     )
     return M.booking_outcome_predictions(features)
+
+
+def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead of their time past slots get booked, per series."""
+    return Wt.booking_lead_time(activity(spark, data_dir))

@@ -117,10 +117,27 @@ def _slot_rows(pdf: pd.DataFrame) -> list[dict]:
     return out
 
 
+def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    """Parsed rows as a frame with one fixed dtype per column, so Arrow
+    conversion never has to guess (empty batches, all-null columns)."""
+    data = {}
+    for c in columns:
+        values = [r.get(c) for r in rows]
+        if c == "page_id":
+            data[c] = pd.array(values, dtype="Int64")
+        elif c == "position":
+            data[c] = pd.array(values, dtype="Int32")
+        elif c == "grab":
+            data[c] = pd.to_datetime(pd.Series(values, dtype="object"))
+        else:
+            data[c] = pd.Series(values, dtype="object")
+    return pd.DataFrame(data, columns=columns)
+
+
 def _mapper(row_fn, columns: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame(row_fn(pdf), columns=columns)
+            yield _frame(row_fn(pdf), columns)
     return run
 
 
