@@ -13,6 +13,3 @@ AVAILABLE = "available"
 BOOKED = "booked"
 BOOK = "book"
 CANCEL = "cancel"
-
-# Raw snapshot columns as stored in the consolidated table.
-RAW_COLUMNS = ["appointment_time", "age_group", "center_id", "test_type", "grab_time"]

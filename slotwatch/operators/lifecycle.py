@@ -346,6 +346,12 @@ def status_points_final(final: DataFrame) -> DataFrame:
     )
 
 
+def status_points(df: DataFrame, label: str) -> DataFrame:
+    """Chart data: distinct (appointment, grab) points per series and value
+    of ``label`` (``status`` of a history, ``action`` of an activity)."""
+    return df.select(*SERIES, label, "appointment", "grab").distinct()
+
+
 def status_points_activity(activity_df: DataFrame) -> DataFrame:
     """Chart data: distinct (appointment, grab) points per series and action."""
-    return activity_df.select(*SERIES, "action", "appointment", "grab").distinct()
+    return status_points(activity_df, "action")

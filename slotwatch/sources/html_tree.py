@@ -21,7 +21,7 @@ VOID = {
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "closed", "data")
+    __slots__ = ("tag", "attrs", "children", "parent", "closed")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Node | None):
         self.tag = tag
