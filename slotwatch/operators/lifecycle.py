@@ -46,13 +46,15 @@ def series_grabs(schedule: DataFrame) -> DataFrame:
 
 
 def grab_neighbours(schedule: DataFrame) -> DataFrame:
-    """Each series grab with the previous and next grab of the same series.
+    """Each series grab with the previous and next grab of the same series."""
+    return _neighbours(series_grabs(schedule))
 
-    The window is partitioned by series over the small grab table, so a
-    partition holds at most one row per run.
-    """
+
+def _neighbours(grabs: DataFrame) -> DataFrame:
+    """The window is partitioned by series over the small grab table, so a
+    partition holds at most one row per run."""
     w = Window.partitionBy(*SERIES).orderBy("grab")
-    return series_grabs(schedule).select(
+    return grabs.select(
         *SERIES,
         "grab",
         F.lag("grab").over(w).alias("prev_grab"),
@@ -233,6 +235,7 @@ def activity_from_schedule(
     as_of: Column | str | None = None,
     since_first_seen: bool = False,
     series_grab_bound: int | None = None,
+    grabs: DataFrame | None = None,
 ) -> DataFrame:
     """Bookings and cancellations without building the history.
 
@@ -243,6 +246,9 @@ def activity_from_schedule(
       not list the slot (a first sighting counts unless ``since_first_seen``);
     * ``book`` at the next series grab when it is at or before the slot time
       and did not list the slot.
+
+    ``grabs`` gives the (id, test, grab) table of the series when
+    ``schedule`` holds only some of their slots (incremental upkeep).
     """
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
     cutoff = _cutoff(schedule, past_only, as_of)
@@ -251,7 +257,7 @@ def activity_from_schedule(
         .filter(F.col("grab") <= F.col("appointment"))
         .select(*SLOT, "grab")
     )
-    neighbours = grab_neighbours(schedule)
+    neighbours = grab_neighbours(schedule) if grabs is None else _neighbours(grabs)
     s = join_lookup(sightings, neighbours, SERIES + ["grab"], known_rows=series_grab_bound)
     w = Window.partitionBy(*SLOT).orderBy("grab")
     s = s.withColumn("prev_seen", F.lag("grab").over(w)).withColumn("next_seen", F.lead("grab").over(w))
