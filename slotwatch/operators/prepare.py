@@ -54,8 +54,9 @@ def _grab_column(text: Column) -> Column:
 def value_lookup(raw: DataFrame, tz: str) -> DataFrame:
     """Distinct values of the three text columns that need work, tagged by
     column (``a`` appointment, ``g`` grab, ``age`` age group, ``s`` series
-    key, kept only for counting), with what that work gives: ``_utc`` and ``_time_reason`` of an appointment text, ``_grab``
-    of a grab text, ``_age_rank`` (ascending order) of an age group.
+    key, kept only for counting), with what that work gives: ``_utc`` and
+    ``_time_reason`` of an appointment text, ``_grab`` of a grab text,
+    ``_age_rank`` (ascending order) of an age group.
 
     Its size is bounded by distinct values (appointment texts by the minutes
     of the calendar span, grab texts by the runs), not by rows.
@@ -169,6 +170,10 @@ def _prepare(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
     done inline); see ``prepare_schedule``."""
     require_columns(raw, REQUIRED_RAW, "raw snapshot")
     checked, values = _checked(raw, tz)
+    return _schedule_from_checked(checked, values), values
+
+
+def _schedule_from_checked(checked: DataFrame, values: DataFrame | None) -> DataFrame:
     valid = checked.filter(F.col("_reason").isNull())
     typed = valid.select(
         F.col("center_id").cast("bigint").alias("id"),
@@ -187,19 +192,39 @@ def _prepare(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
         out = ranked.join(ages, "_age_rank", "left")
     else:
         out = typed.groupBy(*SLOT, "grab").agg(F.max("age_group").alias("age_group"))
-    return out.select("id", "test", "age_group", "appointment", "grab"), values
+    return out.select("id", "test", "age_group", "appointment", "grab")
 
 
-def prepare_schedule_bounded(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, int | None]:
-    """``prepare_schedule`` plus a proven upper bound on the number of
-    (series, grab) pairs of the schedule (None when unknown): distinct series
-    keys times distinct grab texts, read off the small value lookup."""
-    schedule, values = _prepare(raw, tz)
+def _series_grab_bound(values: DataFrame | None) -> int | None:
+    """Distinct series keys times distinct grab texts, read off the small
+    value lookup: a proven upper bound on the schedule's (series, grab)
+    pairs."""
     if values is None:
-        return schedule, None
+        return None
     kinds = values.filter(F.col("kind").isin("s", "g")).groupBy("kind").count()
     counts = {r["kind"]: r["count"] for r in kinds.collect()}
-    return schedule, counts.get("s", 0) * counts.get("g", 0)
+    return counts.get("s", 0) * counts.get("g", 0)
+
+
+def prepare_schedule_bounded(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, int | None]:
+    """``prepare_schedule`` plus a proven upper bound on the number of
+    (series, grab) pairs of the schedule (None when unknown)."""
+    schedule, values = _prepare(raw, tz)
+    return schedule, _series_grab_bound(values)
+
+
+def prepare_with_quarantine(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame, int | None]:
+    """The schedule, the rejected raw rows with their reasons, and the bound
+    of ``prepare_schedule_bounded``, all from one evaluation of the value
+    lookup."""
+    require_columns(raw, REQUIRED_RAW, "raw snapshot")
+    checked, values = _checked(raw, tz)
+    invalid = (
+        checked.filter(F.col("_reason").isNotNull())
+        .withColumnRenamed("_reason", "reason")
+        .drop("_utc", "_time_reason", "_grab", "_age_rank")
+    )
+    return _schedule_from_checked(checked, values), invalid, _series_grab_bound(values)
 
 
 def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -35,13 +35,16 @@ def booking_history(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[s
     """Raw snapshots to schedule, quarantine, history, final status and
     activity tables under ``out_dir``; returns them read back."""
     P.require_columns(raw, P.REQUIRED_RAW, "raw snapshot")
+    prepared, invalid, bound = P.prepare_with_quarantine(raw)
     tables: dict[str, DataFrame] = {}
-    tables["invalid"] = _save(P.invalid_rows(raw), f"{out_dir}/invalid_rows")
-    schedule = _save(P.prepare_schedule(raw), f"{out_dir}/schedule")
+    tables["invalid"] = _save(invalid, f"{out_dir}/invalid_rows")
+    schedule = _save(prepared, f"{out_dir}/schedule")
     tables["schedule"] = schedule
-    tables["history"] = _save(L.history(schedule), f"{out_dir}/history")
-    tables["final_status"] = _save(L.final_status_from_schedule(schedule), f"{out_dir}/final_status")
-    tables["activity"] = _save(L.activity_from_schedule(schedule), f"{out_dir}/activity")
+    tables["history"] = _save(L.history(schedule, series_grab_bound=bound), f"{out_dir}/history")
+    tables["final_status"] = _save(
+        L.final_status_from_schedule(schedule, series_grab_bound=bound), f"{out_dir}/final_status"
+    )
+    tables["activity"] = _save(L.activity_from_schedule(schedule, series_grab_bound=bound), f"{out_dir}/activity")
     return tables
 
 
