@@ -21,9 +21,11 @@ BROADCAST_MAX_ROWS = 4_000_000
 SALTS = 64
 
 
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default
+    ``BROADCAST_MAX_ROWS``; counting stops early)."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
 def join_lookup(
@@ -31,7 +33,7 @@ def join_lookup(
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     size_rows: DataFrame | None = None,
     salt_by: str | None = None,
     salts: int = SALTS,
@@ -48,6 +50,7 @@ def join_lookup(
     saves the counting job when it is within the bound.
     """
     on = list(on)
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     small_enough = known_rows is not None and known_rows <= max_rows
     if small_enough or fits(size_rows if size_rows is not None else small, max_rows):
         return big.join(F.broadcast(small), on, how)
