@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
-from slotwatch.keys import BOOKED, SERIES
+from slotwatch.keys import BOOKED, SERIES, SLOT
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -97,3 +97,24 @@ def booking_lead_time(activity_df: DataFrame) -> DataFrame:
         F.min("_lead").alias("min_lead_hours"),
         F.max("_lead").alias("max_lead_hours"),
     )
+
+
+def cancellation_rebooking(activity_df: DataFrame) -> DataFrame:
+    """Per series: cancellations, how many of them were booked again before
+    the slot's time (the slot's next action is a booking), and the mean hours
+    from cancellation to that booking. The window is per slot, whose actions
+    are bounded by the runs."""
+    w = Window.partitionBy(*SLOT).orderBy("grab")
+    nxt = activity_df.select(
+        *SERIES,
+        "action",
+        "grab",
+        F.lead("action").over(w).alias("_next_action"),
+        F.lead("grab").over(w).alias("_next_grab"),
+    ).filter(F.col("action") == "cancel")
+    rebooked = F.col("_next_action") == "book"
+    return nxt.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.count_if(rebooked).alias("rebooked"),
+        F.avg(F.when(rebooked, T.seconds_between("grab", "_next_grab") / 3600.0)).alias("mean_rebook_hours"),
+    )

@@ -342,3 +342,8 @@ def booking_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead of their time past slots get booked, per series."""
     return Wt.booking_lead_time(activity(spark, data_dir))
+
+
+def cancellation_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cancelled past slots are booked again, and how quickly."""
+    return Wt.cancellation_rebooking(activity(spark, data_dir))

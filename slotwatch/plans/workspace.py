@@ -2,9 +2,9 @@
 
 Jobs write under the cluster's shared checkpoint folder (the session setting
 ``spark.checkpoint.dir``, or the context's checkpoint directory), never under
-a machine-local temporary folder. Only when neither is set, as in a local
-session, is a fresh temporary folder taken and registered as the checkpoint
-directory.
+a machine-local temporary folder. Only a local session with neither set gets
+a fresh temporary folder registered as its checkpoint directory; on a cluster
+that is an error, since executors could not share it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="slotwatch-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
