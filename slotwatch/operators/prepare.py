@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
 from slotwatch.functions.joins import fits
-from slotwatch.plans.workspace import checkpoint_root
 from slotwatch.keys import DEFAULT_TZ, SLOT
+from slotwatch.plans.workspace import checkpoint_root
 
 REQUIRED_RAW = ["appointment_time", "age_group", "center_id", "test_type", "grab_time"]
 
@@ -227,7 +227,7 @@ def prepare_with_quarantine(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataF
     return _schedule_from_checked(checked, values), invalid, _series_grab_bound(values)
 
 
-def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ, on_invalid: str = "drop") -> DataFrame:
     """Typed, deduplicated schedule of free slots per run.
 
     Valid rows have a center id and test, a grab time ``yyyy-MM-dd HH:mm`` in
@@ -238,7 +238,17 @@ def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     The rows are hash-partitioned by slot before the dedup, so the dedup and
     every later per-slot aggregate or window reuse one shuffle; a slot has at
     most one row per run, so no partition can be skewed by a hot series.
+
+    ``on_invalid='raise'`` fails with ``ValueError`` naming the first reason
+    found instead of leaving invalid rows out (one small job that stops at
+    the first invalid row).
     """
+    if on_invalid not in ("drop", "raise"):
+        raise ValueError(f"on_invalid must be 'drop' or 'raise', not {on_invalid!r}")
+    if on_invalid == "raise":
+        hit = invalid_rows(raw, tz).select("reason").limit(1).collect()
+        if hit:
+            raise ValueError(f"raw snapshot holds invalid rows, e.g. {hit[0]['reason']}")
     return _prepare(raw, tz)[0]
 
 
