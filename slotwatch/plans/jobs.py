@@ -122,11 +122,13 @@ def assemble_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.assemble_snapshot(table(spark, data_dir, "portal_pages"))
 
 
-def pages_to_snapshot_files(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
-    """Stored pages to per-run snapshot and center files under
-    ``out_dir/runs`` (refusing runs already there) and an error table of
-    pages that could not be parsed; returns the snapshot rows. Each page is
-    parsed once; everything after parsing reads the parsed tables."""
+def pages_to_snapshot_files(
+    spark: SparkSession, pages: DataFrame, out_dir: str, runs_dir: str | None = None
+) -> DataFrame:
+    """Stored pages to per-run snapshot and center files under ``runs_dir``
+    (default ``out_dir/runs``; runs already there are refused) and an error
+    table of pages that could not be parsed; returns the snapshot rows. Each
+    page is parsed once; everything after parsing reads the parsed tables."""
     centers = _save(PG.extract_centers(pages, with_errors=True), f"{out_dir}/parsed_centers")
     tiles = _save(PG.extract_test_types(pages, with_errors=True), f"{out_dir}/parsed_tiles")
     slots = _save(PG.extract_slots(pages, with_errors=True), f"{out_dir}/parsed_slots")
@@ -142,7 +144,8 @@ def pages_to_snapshot_files(spark: SparkSession, pages: DataFrame, out_dir: str)
         F.date_format("grab", "yyyy-MM-dd HH:mm").alias("grab_time"), "age_group",
         F.col("id").alias("center_id"), "name", "web", "latitude", "longitude", "address", "appointments_url",
     ).distinct()
-    _save(W.write_run(spark, appointments, listed, f"{out_dir}/runs"), f"{out_dir}/runs_written")
+    runs_dir = runs_dir or f"{out_dir}/runs"
+    _save(W.write_run(spark, appointments, listed, runs_dir), f"{out_dir}/runs_written")
     return snapshot
 
 

@@ -67,3 +67,22 @@ def test_error_rows_and_assembly(spark):
         ("2019-04-11 10:30", "adult", 11, "INR Test", "2019-03-20 10:00"),
         ("2019-04-12 14:45", "adult", 11, "INR Test", "2019-03-20 10:00"),
     ]
+
+
+def test_pages_job_writes_runs_once(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    from slotwatch.plans.jobs import pages_to_snapshot_files
+    from slotwatch.sources import runfiles as RF
+
+    runs = os.path.join(scratch_dir, "runs")
+    rows = pages_to_snapshot_files(spark, _pages(spark), os.path.join(scratch_dir, "a"), runs)
+    assert rows.count() == 3
+    back, report = RF.consolidate_runs(spark, runs)
+    assert sorted(r.appointment_time for r in back.collect()) == ["2019-04-11 10:15", "2019-04-11 10:30", "2019-04-12 14:45"]
+    centers = RF.read_centers(spark, f"{runs}/RUN-*/centers-*.csv").collect()
+    assert sorted(c.center_id for c in centers) == [11, 12]
+    with pytest.raises(FileExistsError):
+        pages_to_snapshot_files(spark, _pages(spark), os.path.join(scratch_dir, "b"), runs)
