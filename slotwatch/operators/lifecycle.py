@@ -141,7 +141,13 @@ def history(
         .filter(F.col("grab") <= F.col("appointment"))
         .select(*SLOT, "grab", F.lit(AVAILABLE).alias("status"))
     )
-    booked = _slots_with_series_grabs(schedule, cutoff, series_grab_bound).select(
+    slots = _slots_with_series_grabs(schedule, cutoff, series_grab_bound)
+    # Each slot row expands into one row per missed grab, so spread the small
+    # slot table over the session's shuffle partitions (by slot key, keeping
+    # the per-slot clustering) instead of the few partitions adaptive
+    # execution would size from its input.
+    width = int(schedule.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    booked = slots.repartition(width, *SLOT).select(
         *SLOT,
         F.explode(F.array_except(_grabs_up_to_slot(since_first_seen), F.col("seen"))).alias("grab"),
         F.lit(BOOKED).alias("status"),
