@@ -107,18 +107,22 @@ def write_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centers listed on the stored listing pages."""
     return PG.extract_centers(table(spark, data_dir, "portal_pages"))
 
 
 def extract_test_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test types and slot-page links on the stored center pages."""
     return PG.extract_test_types(table(spark, data_dir, "portal_pages"))
 
 
 def extract_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free times listed on the stored slot pages."""
     return PG.extract_slots(table(spark, data_dir, "portal_pages"))
 
 
 def assemble_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw snapshot rows rebuilt from the stored pages."""
     return PG.assemble_snapshot(table(spark, data_dir, "portal_pages"))
 
 
