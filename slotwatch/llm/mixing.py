@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from slotwatch.llm.prefix_sums import running_totals, unit_hash
 
-SPACE = r"[\x20\x09-\x0D]+"
+
+def words_of(text: Column) -> Column:
+    """The words of a text: runs of anything but space and the controls 9 to 13."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def word_count(text: Column) -> Column:
     """Number of words; a null or blank text has none."""
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    return F.when(F.coalesce(trimmed, F.lit("")) == "", 0).otherwise(F.size(F.split(trimmed, SPACE))).cast("long")
+    return F.coalesce(F.size(words_of(F.coalesce(text, F.lit("")))), F.lit(0)).cast("long")
 
 
 def source_targets(
