@@ -71,6 +71,10 @@ class ItemIndex:
             if b > a:
                 self.items[int(b - a)].append((item, codes[a:b]))
         self.gap = max([0, *(self.allowed(n) for n in self.items)])
+        # Words of the items of each length; the last place stands for any other word.
+        self.members = {n: np.zeros(len(self.vocabulary) + 1, np.int8) for n in self.items}
+        for n, own in self.items.items():
+            self.members[n][np.concatenate([c for _, c in own])] = 1
         self.walks = self._walks_for(recall)
         self.keys = {}
         for n, own in self.items.items():
@@ -128,14 +132,15 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         # Texts lie apart, so that a window may reach over an end by the edits allowed.
         row = np.repeat(np.arange(len(texts)), np.diff(first))
-        codes = np.full(len(hashes) + self.gap * (len(texts) + 1) + 2 * max(self.items), _GAP)
+        codes = np.full(len(hashes) + self.gap * (len(texts) + 1) + 2 * max(self.items), _GAP, np.int32)
         place = np.arange(len(hashes)) + self.gap * (row + 1)
         codes[place] = np.where(self.vocabulary[at] == hashes, at, _GAP)
         owner = np.repeat(np.arange(len(texts)), np.diff(first) + self.gap)
-        known = np.concatenate([[0], np.cumsum(codes != _GAP)])
+        known = np.zeros(len(codes) + 1, np.int32)
         best: dict[tuple[int, object], int] = {}
         for n, own in self.items.items():
-            # A window with too few words of the benchmark is too far from any item.
+            # A window with too few words of the items of its length is too far from each.
+            np.cumsum(self.members[n][codes], dtype=np.int32, out=known[1:])
             windows = np.flatnonzero(known[n:] - known[:-n] >= n - self.allowed(n)) 
             if not len(windows):
                 continue
