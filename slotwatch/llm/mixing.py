@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.llm.prefix_sums import running_totals, unit_hash
+from slotwatch.plans.workspace import checkpoint_root
 
 
 def words_of(text: Column) -> Column:
@@ -67,6 +68,8 @@ def mix_sources(
     result depends only on the rows, not on how they are dealt out.
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    checkpoint_root(docs.sparkSession)
+    sized = sized.checkpoint()  # texts are read once; what follows uses these three columns
     targets = source_targets(sized, weights, share, max_epochs)
     keyed = sized.select(
         "doc_id",

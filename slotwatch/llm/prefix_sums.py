@@ -34,7 +34,8 @@ def running_totals(
         F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.count("*") / BUCKET_ROWS))).alias("_buckets"),
         *(F.sum(c).alias(name) for c, name in totals.items()),
     )
-    dealt = rows.join(counts, group).withColumn("_bucket", F.floor(F.col(order) * F.col("_buckets")))
+    # Dealt by bucket, or a group's rows would all follow the group into one task.
+    dealt = rows.join(counts, group).withColumn("_bucket", F.floor(F.col(order) * F.col("_buckets"))).repartition(group, "_bucket")
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         dealt.groupBy(group, "_bucket")
