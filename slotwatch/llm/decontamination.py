@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from slotwatch.llm.words import PUNCTUATION, hash_words, mix, text_buffer, text_slices, word_bounds
 
 BLOCK_BYTES = 16 << 20
+SEARCH_BYTES = 16 << 20
 SAMPLED = 3
 TRIALS = 2000
 _GAP = -1
@@ -103,7 +104,7 @@ class ItemIndex:
             word = codes[now]
             if step in places:
                 key = mix(key + np.where(now >= at + n, np.uint64(7), words[word]))
-            now += ((bits >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)[word]
+            now += ((bits[word] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
         return key
 
     def _walks_for(self, recall: float) -> int:
@@ -188,7 +189,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall
 
     def search(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, "text"):
+            for batch in text_slices(batches, "text", SEARCH_BYTES):
                 found = index.value.search(batch.column("text"))
                 ids = batch.column("doc_id").take(pa.array([r for r, _, _ in found], pa.int64())).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, pa.array([i for _, i, _ in found], pa.int64()), pa.array([e for _, _, e in found], pa.int32())], ["doc_id", "item_id", "edits"])
@@ -205,7 +206,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2,
 
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, "text"):
+            for batch in text_slices(batches, "text", SEARCH_BYTES):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[r for r, _, _ in index.value.search(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))
