@@ -27,7 +27,11 @@ from slotwatch.llm.components import connected_components
 from slotwatch.llm.words import hash_words, mix, shingles, text_buffer, text_slices, word_bounds
 from slotwatch.plans.workspace import new_work_dir
 
-SLOTS = 1 << 16
+SLOT_BITS = 18
+#: Ids sent to all tasks at once, eight bytes each; more are joined by a shuffle.
+MAX_SENT_IDS = 2_000_000
+#: Counters that sum up a set for a first comparison, one byte each.
+CELLS = 128
 
 
 @dataclass(frozen=True)
@@ -49,55 +53,63 @@ def _documents(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True))
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How often n-grams occur over all documents, summed in 65,536 slots by hash.
+    """How often n-grams occur over all documents, summed in 262,144 slots by hash.
 
     Any order of n-grams gives the same links; slots tell frequent from rare
     well enough to keep frequent ones out of the prefixes, at a fixed size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in text_slices(batches, "text"):
             if grams := [shingles(w, words) for w in _documents(batch)]:
-                total += np.bincount((np.concatenate(grams) >> np.uint64(48)).astype(np.int64), minlength=SLOTS)
+                total += np.bincount(_slot(np.concatenate(grams)), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
-    out = np.zeros(SLOTS, np.int64)
+    out = np.zeros(1 << SLOT_BITS, np.int64)
     sums = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    for r in sums.collect():
-        out[r["slot"]] = r["n"]
+    found = sums.toArrow()
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
 def _rare_first(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """Distinct n-grams, rare ones first."""
     grams = np.unique(grams)
-    return grams[np.argsort(frequency[(grams >> np.uint64(48)).astype(np.int64)], kind="stable")]
+    return grams[np.argsort(frequency[_slot(grams)], kind="stable")]
 
 
 def document_prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
-    """(doc_id, n_shingles, low, high, prefix); low and high identify the whole set."""
+    """(doc_id, n_shingles, low, high, cells, prefix); low and high identify the whole set.
+
+    ``cells`` counts the set's n-grams by hash in CELLS bytes, 255 meaning more.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, like.words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sizes, low, high, heads = [], [], [], []
+            sizes, low, high, cells, heads = [], [], [], [], []
             for w in _documents(batch):
                 grams = _rare_first(shingles(w, like.words), frequency.value)
                 sizes.append(len(grams))
+                cells.append(np.minimum(np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes())
                 low.append(int(np.add.reduce(mix(grams)).view(np.int64)) if len(grams) else 0)
                 high.append(int(np.add.reduce(mix(grams ^ np.uint64(0x5555))).view(np.int64)) if len(grams) else 0)
                 heads.append(grams[: like.prefix(len(grams))].view(np.int64) if len(grams) else grams.view(np.int64))
             at = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(heads), pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), lists],
-                ["doc_id", "n_shingles", "low", "high", "prefix"],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(cells, pa.binary()), lists],
+                ["doc_id", "n_shingles", "low", "high", "cells", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, low long, high long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, low long, high long, cells binary, prefix array<long>")
 
 
 def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -112,8 +124,30 @@ def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (total - shared)
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) that the counters of their sets do not rule out.
+
+    Sets cannot share more than the smaller count of each cell; a full counter
+    rules nothing out.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y = (np.stack([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(c)]) for c in "xy")
+            shared = np.minimum(x, y).sum(1, dtype=np.int64)
+            total = batch.column("n").to_numpy()
+            keep = ((100 + like.percent) * shared >= like.percent * total) | ((x == 255) | (y == 255)).any(1)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    side = lambda name, cells, n: sets.select(F.col("doc_id").alias(name), F.col("cells").alias(cells), F.col("n_shingles").alias(n))
+    both = pairs.join(side("a", "x", "m"), "a").join(side("b", "y", "n"), "b")
+    return both.select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")).mapInArrow(check, "a long, b long")
+
+
 def verify(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b) whose whole sets are similar enough; ``pairs`` is a stored table."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -127,6 +161,8 @@ def verify(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if asked.count() <= MAX_SENT_IDS:
+        asked = F.broadcast(asked)  # so texts need no shuffle
     whole = docs.select("doc_id", "text").join(asked, "doc_id", "leftsemi").mapInArrow(sets, "id long, grams binary")
     both = (
         pairs.join(whole.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
@@ -172,7 +208,7 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
         shared.where("lead = doc_id").select("gram", F.col("size").alias("lead_size"), F.col("at").alias("lead_at")), "gram"
     ).where(_may_link("lead_size", "lead_at", "size", "at", like.percent))
     tried = led.where("lead != doc_id").select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct()
-    tried.write.parquet(f"{where}/tried")
+    plausible(tried, single, like).write.parquet(f"{where}/tried")
     tried = spark.read.parquet(f"{where}/tried")
     verify(tried, text, like).write.parquet(f"{where}/links")
     links = spark.read.parquet(f"{where}/links")
@@ -191,7 +227,7 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
         .distinct()
         .join(tried, ["a", "b"], "leftanti")
     )
-    crossing.write.parquet(f"{where}/crossing")
+    plausible(crossing, single, like).write.parquet(f"{where}/crossing")
     more = verify(spark.read.parquet(f"{where}/crossing"), text, like)
     edges = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
     final = connected_components(edges)
