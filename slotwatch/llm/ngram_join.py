@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.llm.components import connected_components
@@ -202,11 +202,15 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     )
     shared.write.parquet(f"{where}/shared")
     shared = spark.read.parquet(f"{where}/shared")
+    # Prefix n-grams that met no other set can be in no overlap; the rest of the set can.
+    met = shared.groupBy("doc_id").agg(F.count("*").alias("met"))
+    need = F.ceil(F.col("size") * like.percent / 100)
+    shared = shared.join(met, "doc_id").withColumn("common", (need - 1 + F.col("met")).cast("int")).drop("met")
 
     text = docs.where("doc_id is not null")
     led = shared.join(
-        shared.where("lead = doc_id").select("gram", F.col("size").alias("lead_size"), F.col("at").alias("lead_at")), "gram"
-    ).where(_may_link("lead_size", "lead_at", "size", "at", like.percent))
+        shared.where("lead = doc_id").select("gram", F.col("size").alias("lead_size"), F.col("at").alias("lead_at"), F.col("common").alias("lead_common")), "gram"
+    ).where(_may_link("lead_", "", like.percent))
     tried = led.where("lead != doc_id").select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct()
     plausible(tried, single, like).write.parquet(f"{where}/tried")
     tried = spark.read.parquet(f"{where}/tried")
@@ -216,13 +220,15 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
 
     # What still meets across two groups is compared pair by pair.
     grouped = shared.drop("lead").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("gram")
+    # Two sets with many n-grams of their own cannot link, so one must have few.
+    few = F.max((100 + like.percent) * F.col("common").cast("long") >= 2 * like.percent * F.col("size").cast("long"))
+    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), few.alias("few")).where("x != y and few").select("gram")
     left = grouped.join(mixed, "gram", "leftsemi")
-    right = left.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "at", "component")))
+    right = left.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "at", "common", "component")))
     crossing = (
         left.join(right, "gram")
         .where("doc_id < other_doc_id and component != other_component")
-        .where(_may_link("size", "at", "other_size", "other_at", like.percent))
+        .where(_may_link("", "other_", like.percent))
         .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "leftanti")
@@ -239,10 +245,13 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     )
 
 
-def _may_link(size: str, at: str, other_size: str, other_at: str, percent: int):
-    """Length and positional filter for a shared n-gram at 0-based positions."""
-    x, y = F.col(size).cast("long"), F.col(other_size).cast("long")
-    most = F.least(x - F.col(at), y - F.col(other_at)) + F.least(F.col(at), F.col(other_at))
-    return (
-        (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
-    )
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets that share an n-gram can be similar enough.
+
+    Goes by their sizes, by the 0-based positions of the n-gram, and by how many
+    n-grams of each set other sets can have in common with it.
+    """
+    x, y = (F.col(f"{side}size").cast("long") for side in (one, other))
+    i, j = F.col(f"{one}at"), F.col(f"{other}at")
+    most = F.least(F.least(x - i, y - j) + F.least(i, j), F.col(f"{one}common"), F.col(f"{other}common"))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
