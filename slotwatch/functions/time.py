@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms: wall or UTC time with minutes, optionally with seconds.
-MINUTE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
-MINUTE_OR_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+MINUTE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
+MINUTE_OR_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?\z"
 
 # Clock shifts that a real zone can make; used to find repeated wall times.
 _SHIFT_MINUTES = (30, 60, 120)
@@ -30,6 +30,11 @@ def parse_time_text(text: Column | str, with_seconds: bool = True) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
+def minute_text(time: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm`` of a ``TIMESTAMP_NTZ``, in any session time zone."""
+    return F.substring(_col(time).cast("timestamp_ntz").cast("string"), 1, 16)
+
+
 def to_utc(wall: Column | str, tz: str) -> Column:
     """Wall time in ``tz`` to the UTC instant (NTZ in, NTZ out)."""
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(wall))

@@ -23,11 +23,12 @@ def cardinalities(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return counts.unpivot([], columns, "column", "distinct_count")
 
 
-def approx_cardinalities(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (relative error ``rsd``),
-    for inputs too large for an exact count."""
+def approx_cardinalities(df: DataFrame, columns: list[str] | None = None, size: int = 14) -> DataFrame:
+    """Distinct counts per column from theta sketches of 2**``size`` hashes, for
+    inputs too large for an exact count: exact up to about that many values,
+    with a relative error of about 2**(-size / 2) beyond."""
     columns = columns or SCHEDULE_COLUMNS
-    counts = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in columns])
+    counts = df.agg(*[F.round(F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c).cast("string"), size))).cast("double").alias(c) for c in columns])
     return counts.unpivot([], columns, "column", "approx_distinct")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwatch.functions.time import minute_text
 from slotwatch.keys import BOOK, CANCEL, SLOT
 from slotwatch.operators import lifecycle as L
 from slotwatch.operators import posting as Po
@@ -140,12 +141,12 @@ def pages_to_snapshot_files(
     _save(errors[0].unionByName(errors[1]).unionByName(errors[2]), f"{out_dir}/page_errors")
     centers, tiles, slots = (t.filter(F.col("error").isNull()).drop("error") for t in (centers, tiles, slots))
     snapshot = _save(PG.assemble_parsed(centers, tiles, slots), f"{out_dir}/snapshot")
-    stamp = F.date_format(F.to_timestamp_ntz("grab_time", F.lit("yyyy-MM-dd HH:mm")), "yyyy-MM-dd-HH-mm-ss")
+    stamp = F.concat(F.translate("grab_time", " :", "--"), F.lit("-00"))
     appointments = snapshot.withColumn(
         "run_file", F.concat(F.lit("RUN-"), stamp, F.lit("/appointments-"), stamp, F.lit(".csv"))
     )
     listed = centers.select(
-        F.date_format("grab", "yyyy-MM-dd HH:mm").alias("grab_time"), "age_group",
+        minute_text("grab").alias("grab_time"), "age_group",
         F.col("id").alias("center_id"), "name", "web", "latitude", "longitude", "address", "appointments_url",
     ).distinct()
     runs_dir = runs_dir or f"{out_dir}/runs"

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwatch.functions.time import minute_text
 from slotwatch.sources.html_tree import parse
 
 BASE_URL = "https://booking.example.net/"
@@ -217,7 +218,7 @@ def assemble_parsed(centers: DataFrame, tiles: DataFrame, slots: DataFrame, base
     joined = c.join(t, ["grab", "url"]).join(s, ["grab", "slots_url"])
     return joined.select(
         "appointment_time", "age_group", "center_id", "test_type",
-        F.date_format("grab", "yyyy-MM-dd HH:mm").alias("grab_time"),
+        minute_text("grab").alias("grab_time"),
     ).distinct()
 
 
