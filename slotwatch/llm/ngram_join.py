@@ -178,8 +178,9 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     ``component_id`` is the smallest id reachable over links, the document
     itself included. Words ignore the case of A to Z. A text of fewer words
     than an n-gram is one n-gram; a null or blank text has none and links with
-    nothing. ``doc_id`` must be unique and not null; rows with a null id are
-    returned with a null component. An empty table gives an empty result.
+    nothing. Rows that share an id are one document, linked with whatever one
+    of its texts is linked with. Rows with a null id are returned with a null
+    component. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     where = new_work_dir(spark, "similar-documents")
@@ -235,10 +236,13 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     )
     plausible(crossing, single, like).write.parquet(f"{where}/crossing")
     more = verify(spark.read.parquet(f"{where}/crossing"), text, like)
+    # An id with several texts ties together what each of them equals.
+    named = copies.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
+    several = copies.join(named.where("first != last").select("doc_id", F.col("first").alias("u")), "doc_id").select("u", F.col("first").alias("v"))
     edges = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    final = connected_components(edges)
+    final = connected_components(edges.unionByName(several))
 
-    of_copy = copies.join(final.withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
+    of_copy = named.join(final.withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     # The smallest id of a group leads its equal sets too, so it names the group.
     return sets.select("doc_id", "n_shingles").join(of_copy, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -63,6 +63,13 @@ def test_similar_documents_equal_all_pairs(docs, rows, size, percent):
     assert len(found) == len(rows)
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    one, two, three = ("alpha beta gamma delta epsilon zeta", "one two three four five six", "red green blue black white grey")
+    texts = [(3, two), (7, one), (7, one), (7, two), (7, three), (8, one), (9, three), (10, "none of these words"), (None, one)]
+    found = ngram_join.link_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == {(3, 3): 1, (7, 3): 4, (8, 3): 1, (9, 3): 1, (10, 10): 1, (None, None): 1}
+
+
 def test_statistics_equal_plain_counts(docs, rows, spark):
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     found = {r["doc_id"]: r for r in quality_rules.apply_rules(docs, labels).collect()}
