@@ -32,6 +32,8 @@ SLOT_BITS = 18
 MAX_SENT_IDS = 2_000_000
 #: Counters that sum up a set for a first comparison, one byte each.
 CELLS = 128
+#: Bits that tell whether a set holds an odd number of the n-grams hashed to each.
+PARITY_BITS = 256
 
 
 @dataclass(frozen=True)
@@ -86,30 +88,33 @@ def _rare_first(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
 
 
 def document_prefixes(docs: DataFrame, like: Similarity) -> DataFrame:
-    """(doc_id, n_shingles, low, high, cells, prefix); low and high identify the whole set.
+    """(doc_id, n_shingles, low, high, cells, parity, prefix); low and high identify the whole set.
 
     ``cells`` counts the set's n-grams by hash in CELLS bytes, 255 meaning more.
+    ``parity`` holds PARITY_BITS bits in longs.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, like.words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sizes, low, high, cells, heads = [], [], [], [], []
+            sizes, low, high, cells, parity, heads = [], [], [], [], [], []
             for w in _documents(batch):
                 grams = _rare_first(shingles(w, like.words), frequency.value)
                 sizes.append(len(grams))
                 cells.append(np.minimum(np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes())
+                odd = np.bincount(((grams >> np.uint64(8)) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parity.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 low.append(int(np.add.reduce(mix(grams)).view(np.int64)) if len(grams) else 0)
                 high.append(int(np.add.reduce(mix(grams ^ np.uint64(0x5555))).view(np.int64)) if len(grams) else 0)
                 heads.append(grams[: like.prefix(len(grams))].view(np.int64) if len(grams) else grams.view(np.int64))
             at = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(heads), pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(cells, pa.binary()), lists],
-                ["doc_id", "n_shingles", "low", "high", "cells", "prefix"],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(cells, pa.binary()), pa.array(parity, pa.list_(pa.int64())), lists],
+                ["doc_id", "n_shingles", "low", "high", "cells", "parity", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, low long, high long, cells binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, low long, high long, cells binary, parity array<long>, prefix array<long>")
 
 
 def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -172,6 +177,35 @@ def verify(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
+_ROW = ("doc_id", "size", "at", "common", "component", "parity")
+
+
+def _edges(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges that join known groups (node, component) by new links (a, b)."""
+    known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    return known.unionByName(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+
+def _across(shared: DataFrame, groups: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The rows of ``shared`` whose n-gram may link two groups, with _ROW's columns."""
+    grouped = shared.drop("lead").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    # Two sets with many n-grams of their own cannot link, so one must have few.
+    few = F.max((100 + like.percent) * F.col("common").cast("long") >= 2 * like.percent * F.col("size").cast("long"))
+    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), few.alias("few")).where("x != y and few").select("gram")
+    return grouped.join(mixed, "gram", "leftsemi").join(sets.select("doc_id", "parity"), "doc_id")
+
+
+def _pairs(rows: DataFrame, others: DataFrame, like: Similarity, once: bool = False) -> DataFrame:
+    """Pairs (a, b) of different groups that share an n-gram and may link.
+
+    ``once`` leaves out the mirror image of each pair when a table meets itself.
+    """
+    right = others.select("gram", *(F.col(c).alias(f"other_{c}") for c in _ROW))
+    may = _may_link("", "other_", like.percent) & _near_in_parity("", "other_", like.percent)
+    met = rows.join(right, "gram").where((F.col("component") != F.col("other_component")) & may)
+    return (met.where("doc_id < other_doc_id") if once else met).select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+
+
 def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -219,28 +253,22 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     links = spark.read.parquet(f"{where}/links")
     groups = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
+    # Near copies lie around a middle: next all are compared with the one that has fewest n-grams of its own.
+    near = _across(shared, groups, single, like)
+    middle = F.max_by(F.struct(*_ROW), F.struct(F.col("common") / F.col("size"), -F.col("doc_id"))).alias("m")
+    middles = near.groupBy("gram").agg(middle).select("gram", "m.*")
+    _pairs(near, middles, like).distinct().write.parquet(f"{where}/middle")
+    more = verify(spark.read.parquet(f"{where}/middle"), text, like)
+    groups = connected_components(_edges(groups, more))
+
     # What still meets across two groups is compared pair by pair.
-    grouped = shared.drop("lead").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    # Two sets with many n-grams of their own cannot link, so one must have few.
-    few = F.max((100 + like.percent) * F.col("common").cast("long") >= 2 * like.percent * F.col("size").cast("long"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), few.alias("few")).where("x != y and few").select("gram")
-    left = grouped.join(mixed, "gram", "leftsemi")
-    right = left.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "at", "common", "component")))
-    crossing = (
-        left.join(right, "gram")
-        .where("doc_id < other_doc_id and component != other_component")
-        .where(_may_link("", "other_", like.percent))
-        .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "leftanti")
-    )
-    plausible(crossing, single, like).write.parquet(f"{where}/crossing")
+    far = _across(shared, groups, single, like)
+    plausible(_pairs(far, far, like, once=True).distinct(), single, like).write.parquet(f"{where}/crossing")
     more = verify(spark.read.parquet(f"{where}/crossing"), text, like)
     # An id with several texts ties together what each of them equals.
     named = copies.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
     several = copies.join(named.where("first != last").select("doc_id", F.col("first").alias("u")), "doc_id").select("u", F.col("first").alias("v"))
-    edges = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    final = connected_components(edges.unionByName(several))
+    final = connected_components(_edges(groups, more).unionByName(several))
 
     of_copy = named.join(final.withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     # The smallest id of a group leads its equal sets too, so it names the group.
@@ -259,3 +287,13 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     i, j = F.col(f"{one}at"), F.col(f"{other}at")
     most = F.least(F.least(x - i, y - j) + F.least(i, j), F.col(f"{one}common"), F.col(f"{other}common"))
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
+
+
+def _near_in_parity(one: str, other: str, percent: int) -> Column:
+    """Whether the parity bits of two sets leave room for enough similarity.
+
+    Every bit that differs stands for at least one n-gram that only one set holds.
+    """
+    x, y = F.col(f"{one}parity"), F.col(f"{other}parity")
+    differ = sum((F.bit_count(F.get(x, F.lit(k)).bitwiseXOR(F.get(y, F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{one}size").cast("long") + F.col(f"{other}size"))
