@@ -8,9 +8,10 @@ most of what meets; what is left is checked once per pair against the whole
 sets, after a cheap bound from how both split at a middle n-gram.
 
 Equal sets are joined as one. Of the documents that share a prefix n-gram each
-is first compared with one of them alone; pairs that these links already
-connect need no check, so a large group of near copies costs one comparison a
-document, not one a pair.
+is first compared with one of them alone, then with the one nearest the middle
+of the group. Pairs that these links already connect need no check, so a large
+group of near copies costs a few comparisons a document, not one a pair. Of the
+other pairs, parity bits of both sets rule out most before they leave the join.
 """
 
 from __future__ import annotations
