@@ -93,3 +93,8 @@ def midnight(wall: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (both NTZ)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Whole minutes from ``start`` to ``end`` (both NTZ)."""
+    return F.timestamp_diff("MINUTE", _col(start), _col(end))

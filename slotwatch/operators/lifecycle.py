@@ -314,6 +314,23 @@ def first_action(activity_df: DataFrame) -> DataFrame:
     )
 
 
+def first_bookings(schedule: DataFrame, series_grab_bound: int | None = None) -> DataFrame:
+    """Per slot listed by its time: ``posted``, its first sighting; ``booked``,
+    the first run of its series after that which misses it (null if none up to
+    the slot time); ``last_grab``, the last run up to the slot time; and
+    ``series_start``, the first run of the series."""
+    require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
+    slots = _slots_with_series_grabs(schedule, None, series_grab_bound).filter("first_seen <= appointment")
+    up_to = _grabs_up_to_slot(since_first_seen=True)
+    return slots.select(
+        *SLOT,
+        F.col("first_seen").alias("posted"),
+        F.array_min(F.array_except(up_to, "seen")).alias("booked"),
+        F.array_max(up_to).alias("last_grab"),
+        F.get("grabs", F.lit(0)).alias("series_start"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Bucketed status
 

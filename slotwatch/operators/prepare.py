@@ -80,7 +80,10 @@ def value_lookup(raw: DataFrame, tz: str) -> DataFrame:
     utc = walls.withColumn("_utc", T.to_utc("_wall", tz))
     rank = F.when(
         (F.col("kind") == "age") & F.col("text").isNotNull(),
-        F.row_number().over(Window.partitionBy("kind").orderBy(F.col("text").asc_nulls_last())),
+        # Only age groups are ranked together; other texts spread over all tasks.
+        F.row_number().over(
+            Window.partitionBy("kind", F.when(F.col("kind") != "age", F.col("text"))).orderBy(F.col("text").asc_nulls_last())
+        ),
     )
     return utc.select(
         "kind",

@@ -23,8 +23,7 @@ from slotwatch.keys import DEFAULT_TZ, SERIES
 
 # Label formats of the grids (day-month labels, clock labels).
 DAY_LABEL = "EEE dd MMM"
-HOUR_DAY_LABEL = "EEE dd HH:mm"
-CLOCK_LABEL = "HH:mm"
+HOUR_DAY_LABEL = "EEE dd"
 
 FREQS = ("D", "H", "W")
 
@@ -54,14 +53,12 @@ def time_spine(schedule: DataFrame, freq: str = "D", tz: str = DEFAULT_TZ) -> Da
         points = F.transform(dates, lambda d: d.cast("timestamp_ntz"))
     grid = bounds.select(*SERIES, F.explode(points).alias("point"))
     at_midnight = (F.hour("point") == 0) & (F.minute("point") == 0)
+    # Dates and clock times are formatted apart: the session time zone may skip a point.
+    day, clock = F.to_date("point"), F.substring(T.minute_text("point"), 12, 5)
     if freq == "D":
-        label = F.when(at_midnight, F.date_format("point", DAY_LABEL)).otherwise(
-            F.date_format("point", CLOCK_LABEL)
-        )
+        label = F.when(at_midnight, F.date_format(day, DAY_LABEL)).otherwise(clock)
     elif freq == "H":
-        label = F.when(at_midnight, F.date_format("point", HOUR_DAY_LABEL)).otherwise(
-            F.date_format("point", CLOCK_LABEL)
-        )
+        label = F.when(at_midnight, F.concat_ws(" ", F.date_format(day, HOUR_DAY_LABEL), clock)).otherwise(clock)
     else:
-        label = F.date_format("point", DAY_LABEL)
+        label = F.date_format(day, DAY_LABEL)
     return grid.withColumn("label", label)
