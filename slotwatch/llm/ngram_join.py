@@ -178,7 +178,7 @@ def verify(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
-_ROW = ("doc_id", "size", "at", "common", "component", "parity")
+_ROW = ("doc_id", "size", "at", "met", "component", "parity")
 
 
 def _edges(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -187,12 +187,10 @@ def _edges(groups: DataFrame, links: DataFrame) -> DataFrame:
     return known.unionByName(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
 
-def _across(shared: DataFrame, groups: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+def _across(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose n-gram may link two groups, with _ROW's columns."""
     grouped = shared.drop("lead").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    # Two sets with many n-grams of their own cannot link, so one must have few.
-    few = F.max((100 + like.percent) * F.col("common").cast("long") >= 2 * like.percent * F.col("size").cast("long"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), few.alias("few")).where("x != y and few").select("gram")
+    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("gram")
     return grouped.join(mixed, "gram", "leftsemi").join(sets.select("doc_id", "parity"), "doc_id")
 
 
@@ -230,22 +228,23 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     single = known.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "leftsemi")
     entries = single.select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.posexplode("prefix").alias("at", "gram"))
     # Rows that share an n-gram stream past in order of size; the first of them leads.
+    # A set too far in size from both its neighbours is too far from all others.
     meeting = Window.partitionBy("gram").orderBy("size", "doc_id")
+    near = lambda small, large: 100 * F.col(small).cast("long") >= like.percent * F.col(large).cast("long")
     shared = (
-        entries.withColumns({"lead": F.first("doc_id").over(meeting), "next": F.lead("doc_id").over(meeting)})
-        .where("lead != doc_id or next is not null")
-        .drop("next")
+        entries.withColumns({"lead": F.first("doc_id").over(meeting), "last": F.lag("size").over(meeting), "next": F.lead("size").over(meeting)})
+        .where(near("last", "size") | near("size", "next"))
+        .drop("last", "next")
     )
     shared.write.parquet(f"{where}/shared")
     shared = spark.read.parquet(f"{where}/shared")
-    # Prefix n-grams that met no other set can be in no overlap; the rest of the set can.
-    met = shared.groupBy("doc_id").agg(F.count("*").alias("met"))
-    need = F.ceil(F.col("size") * like.percent / 100)
-    shared = shared.join(met, "doc_id").withColumn("common", (need - 1 + F.col("met")).cast("int")).drop("met")
+    # How many n-grams of its prefix each set shares with the prefix of any set near in size.
+    met = shared.groupBy("doc_id").agg(F.count("*").cast("int").alias("met"))
+    shared = shared.join(met, "doc_id")
 
     text = docs.where("doc_id is not null")
     led = shared.join(
-        shared.where("lead = doc_id").select("gram", F.col("size").alias("lead_size"), F.col("at").alias("lead_at"), F.col("common").alias("lead_common")), "gram"
+        shared.where("lead = doc_id").select("gram", F.col("size").alias("lead_size"), F.col("at").alias("lead_at"), F.col("met").alias("lead_met")), "gram"
     ).where(_may_link("lead_", "", like.percent))
     tried = led.where("lead != doc_id").select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct()
     plausible(tried, single, like).write.parquet(f"{where}/tried")
@@ -255,15 +254,15 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     groups = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     # Near copies lie around a middle: next all are compared with the one that has fewest n-grams of its own.
-    near = _across(shared, groups, single, like)
-    middle = F.max_by(F.struct(*_ROW), F.struct(F.col("common") / F.col("size"), -F.col("doc_id"))).alias("m")
+    near = _across(shared, groups, single)
+    middle = F.max_by(F.struct(*_ROW), F.struct(F.col("met") / F.col("size"), -F.col("doc_id"))).alias("m")
     middles = near.groupBy("gram").agg(middle).select("gram", "m.*")
     _pairs(near, middles, like).distinct().write.parquet(f"{where}/middle")
     more = verify(spark.read.parquet(f"{where}/middle"), text, like)
     groups = connected_components(_edges(groups, more))
 
     # What still meets across two groups is compared pair by pair.
-    far = _across(shared, groups, single, like)
+    far = _across(shared, groups, single)
     plausible(_pairs(far, far, like, once=True).distinct(), single, like).write.parquet(f"{where}/crossing")
     more = verify(spark.read.parquet(f"{where}/crossing"), text, like)
     # An id with several texts ties together what each of them equals.
@@ -282,11 +281,14 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     """Whether two sets that share an n-gram can be similar enough.
 
     Goes by their sizes, by the 0-based positions of the n-gram, and by how many
-    n-grams of each set other sets can have in common with it.
+    n-grams of each prefix lie in those of sets near in size. Up to the end of the prefix that
+    ends first, whatever both sets hold lies in both prefixes; past it, that set
+    has no more n-grams than its size leaves outside its prefix.
     """
     x, y = (F.col(f"{side}size").cast("long") for side in (one, other))
     i, j = F.col(f"{one}at"), F.col(f"{other}at")
-    most = F.least(F.least(x - i, y - j) + F.least(i, j), F.col(f"{one}common"), F.col(f"{other}common"))
+    beyond = F.ceil(F.greatest(x, y) * percent / 100) - 1
+    most = F.least(F.least(x - i, y - j) + F.least(i, j), F.least(f"{one}met", f"{other}met") + beyond)
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * most >= percent * (x + y))
 
 

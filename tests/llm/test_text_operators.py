@@ -34,6 +34,9 @@ def rows():
         words = text.split()
         words[draw.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
+    for added in range(4, 22, 2):
+        text = _text(draw, 84)
+        texts += [text, f"{text} {_text(draw, added)}"]
     return [(k, t, None if k % 7 == 0 else "en", None if k % 5 == 0 else f"s{k % 3}", None) for k, t in enumerate(texts)]
 
 
