@@ -28,10 +28,11 @@ def text_lines(html: Column) -> Column:
     return F.array_remove(F.split(plain, r" ?\n\s*"), "")
 
 
-def drop_site_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 5, min_repeats: int = 3) -> DataFrame:
     """(page_id, host, text, n_lines, n_dropped) for every page.
 
-    A line goes when more than ``ratio`` of its host's pages contain it. Hosts
+    A line goes when more than ``ratio`` of its host's pages, and ``min_repeats``
+    pages at least, contain it; so small hosts keep what is not repeated. Hosts
     with fewer than ``min_pages`` pages keep all lines, as do pages without a
     host name. A line counts once a page however often it occurs there. Null
     pages give an empty text. Repeated rows count as pages of their own.
@@ -43,7 +44,7 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 5) ->
     sites = read.where("host != ''").groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     hashed = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     counted = read.where("host != ''").select("host", F.explode(hashed).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    frequent = counted.join(sites, "host").where(F.col("n") > ratio * F.col("pages"))
+    frequent = counted.join(sites, "host").where((F.col("n") > ratio * F.col("pages")) & (F.col("n") >= min_repeats))
     # A host has at most its mean number of lines a page, divided by ratio, of these.
     listed = frequent.groupBy("host").agg(F.collect_list("line").alias("frequent"))
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("frequent", F.xxhash64(line)), F.lit(False)))

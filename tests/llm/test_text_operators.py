@@ -157,6 +157,15 @@ def test_site_lines(spark):
     assert found == {**{k: f"page {k}" for k in range(8)}, 90: "", 91: "Menu"}
 
 
+def test_small_sites_keep_lines_of_their_own(spark):
+    pages = [
+        (100 * n + k, f"http://site{n}.example/{k}", f"<p>Menu</p><p>page {k}</p><p>{'on two pages' if k < 2 else f'more on {k}'}</p>")
+        for n in range(5, 20) for k in range(n)
+    ]
+    found = {r["page_id"]: r["text"] for r in site_lines.drop_site_lines(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {100 * n + k: f"page {k}\n{'on two pages' if k < 2 else f'more on {k}'}" for n in range(5, 20) for k in range(n)}
+
+
 @pytest.mark.parametrize("block", [2, 10, 1000])
 def test_token_counts_across_blocks(spark, scratch_dir, block):
     np.array([0, 5, 5, 0, 0, 7, 7, 7], "<u2").tofile(f"{scratch_dir}/a.bin")
