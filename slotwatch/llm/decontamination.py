@@ -1,11 +1,9 @@
 """Find benchmark items inside documents, also when a few words were changed.
 
-Text is compared as words without case or punctuation. Every window as long as
-an item is embedded by a random walk: at each step the current word is written
-out, and a random bit of that word decides whether the walk moves on. Texts a
-few edits apart then agree in most places, so hashing a few sampled places
-brings them together; repeating that with new walks reaches the wanted recall.
-What comes together is checked by exact edit distance.
+Text is compared as words without case or punctuation. An item that may have
+``k`` edits is cut into ``k + 1`` pieces. Each edit spoils one piece at most, so
+every copy holds a piece unchanged. Where a document holds a piece, the words
+around it are checked by exact edit distance; no copy is missed.
 
 Benchmark items are looked for in blocks of bounded size, each sent to all
 tasks. Documents are read in place and never shuffled.
@@ -13,7 +11,6 @@ tasks. Documents are read in place and never shuffled.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -27,9 +24,8 @@ from slotwatch.llm.words import PUNCTUATION, hash_words, mix, text_buffer, text_
 
 BLOCK_BYTES = 16 << 20
 SEARCH_BYTES = 16 << 20
-SAMPLED = 3
-TRIALS = 2000
-_GAP = -1
+#: Words of a piece that are looked up; longer ones go by their first words.
+LONGEST_PIECE = 8
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,131 +56,95 @@ def closest(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
+def _runs(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the lengths, with a hash of every run of so many words."""
+    run = np.zeros(len(words), np.uint64)
+    for k in range(min(max(lengths), len(words))):
+        run = mix(run[: len(words) - k] + words[k:])
+        if k + 1 in lengths:
+            yield k + 1, run
+
+
 class ItemIndex:
     """A block of benchmark items, ready to be looked for in documents."""
 
-    def __init__(self, ids: list, texts: list[str], edits: float, recall: float):
+    def __init__(self, ids: list, texts: list[str], edits: float):
         hashes, first = _words(pa.array(texts, pa.string()))
-        self.vocabulary, codes = np.unique(hashes, return_inverse=True)
         self.edits = edits
-        self.items: dict[int, list[tuple[object, np.ndarray]]] = defaultdict(list)
-        for item, a, b in zip(ids, first[:-1], first[1:], strict=True):
-            if b > a:
-                self.items[int(b - a)].append((item, codes[a:b]))
-        self.gap = max([0, *(self.allowed(n) for n in self.items)])
-        # Words of the items of each length; the last place stands for any other word.
-        self.members = {n: np.zeros(len(self.vocabulary) + 1, np.int8) for n in self.items}
-        for n, own in self.items.items():
-            self.members[n][np.concatenate([c for _, c in own])] = 1
-        self.walks = self._walks_for(recall)
-        self.keys = {}
-        for n, own in self.items.items():
-            flat, at = np.concatenate([*(c for _, c in own), np.full(n, _GAP)]), np.arange(len(own)) * n
-            for walk in range(self.walks):
-                found = defaultdict(list)
-                for k, key in enumerate(self.embed(flat, at, n, walk).tolist()):
-                    found[key].append(k)
-                self.keys[n, walk] = (np.array(sorted(found), np.uint64), dict(found))
+        self.items = [(item, hashes[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True) if b > a]
+        cut = defaultdict(list)
+        at = 0
+        for k, (_, words) in enumerate(self.items):
+            parts = self.allowed(len(words)) + 1
+            for part in range(parts):
+                start, end = len(words) * part // parts, len(words) * (part + 1) // parts
+                cut[min(end - start, LONGEST_PIECE)].append((at + start, k, start))
+            at += len(words)
+        #: By length: hashes of the pieces in order, the item of each, and its place there.
+        self.pieces = {}
+        for length, runs in _runs(hashes, set(cut)) if cut else ():
+            place, item, start = np.array(cut[length]).T
+            order = np.argsort(runs[place], kind="stable")
+            self.pieces[length] = (runs[place][order], item[order], start[order])
 
     def allowed(self, words: int) -> int:
-        return int(self.edits * words)
-
-    def embed(self, codes: np.ndarray, at: np.ndarray, n: int, walk: int) -> np.ndarray:
-        """A hash of sampled places of the walk over each window codes[at:at+n].
-
-        ``codes`` must go on for 2n places after the start of the last window.
-        """
-        random = np.random.default_rng([n, walk])
-        places = set(np.sort(random.integers(0, max(1, 3 * n // 2), SAMPLED)).tolist())
-        words = np.append(self.vocabulary, np.uint64(0))  # the last stands for any other word
-        now, key = at.copy(), np.full(len(at), walk + 1, np.uint64)
-        for step in range(max(places) + 1):
-            if step % 64 == 0:
-                bits = mix(words + random.integers(1, 1 << 63, dtype=np.uint64))
-            word = codes[now]
-            if step in places:
-                key = mix(key + np.where(now >= at + n, np.uint64(7), words[word]))
-            now += ((bits[word] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-        return key
-
-    def _walks_for(self, recall: float) -> int:
-        """Walks needed to bring together an item and a copy with all edits allowed."""
-        random = np.random.default_rng(0)
-        lengths = sorted(self.items)
-        hits = tries = 0
-        for trial in range(TRIALS if lengths else 0):
-            n = lengths[trial % len(lengths)]
-            item = self.items[n][trial // len(lengths) % len(self.items[n])][1]
-            copy = item.tolist()
-            for _ in range(self.allowed(n)):
-                k = int(random.integers(0, len(copy)))
-                copy[k : k + int(random.integers(0, 2))] = [_GAP] * int(random.integers(0, 2))
-            both = np.concatenate([item, np.array((copy + [_GAP] * 2 * n)[: 2 * n], item.dtype)])
-            x, y = self.embed(both, np.array([0, n]), n, trial)
-            hits, tries = hits + int(x == y), tries + 1
-        p = min(max(hits, 1) / max(tries, 1), 0.999)
-        return math.ceil(math.log(1 - recall) / math.log(1 - p))
+        """Edits that a copy of an item may have; one word at least must stay."""
+        return min(int(self.edits * words), words - 1)
+
+    def _meetings(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Distinct (item, row, start) where a piece puts the item's start in the words, in order."""
+        met = [np.zeros((0, 3), np.int64)]
+        for length, runs in _runs(words, set(self.pieces)):
+            keys, item, start = self.pieces[length]
+            near = np.searchsorted(keys, runs)
+            at = np.flatnonzero(keys[np.minimum(near, len(keys) - 1)] == runs)
+            many = np.searchsorted(keys, runs[at], side="right") - near[at]
+            piece = np.repeat(near[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            at = np.repeat(at, many)
+            met.append(np.stack([item[piece], np.searchsorted(first, at, side="right") - 1, at - start[piece]], 1))
+        return np.unique(np.concatenate(met), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, object, int]]:
         """(row, item, edits) of every item found in each text."""
-        if not self.items:
+        words, first = _words(texts)
+        if not self.pieces or not len(words):
+            return []
+        met = self._meetings(words, first)
+        if not len(met):
             return []
-        hashes, first = _words(texts)
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        # Texts lie apart, so that a window may reach over an end by the edits allowed.
-        row = np.repeat(np.arange(len(texts)), np.diff(first))
-        codes = np.full(len(hashes) + self.gap * (len(texts) + 1) + 2 * max(self.items), _GAP, np.int32)
-        place = np.arange(len(hashes)) + self.gap * (row + 1)
-        codes[place] = np.where(self.vocabulary[at] == hashes, at, _GAP)
-        owner = np.repeat(np.arange(len(texts)), np.diff(first) + self.gap)
-        known = np.zeros(len(codes) + 1, np.int32)
+        # Starts close to each other are checked as one stretch.
+        size = np.array([len(w) for _, w in self.items])[met[:, 0]]
+        apart = (np.diff(met[:, :2], axis=0) != 0).any(1) | (np.diff(met[:, 2]) > size[1:])
+        begins = np.concatenate([[0], np.flatnonzero(apart) + 1])
+        ends = np.append(begins[1:], len(met)) - 1
         best: dict[tuple[int, object], int] = {}
-        for n, own in self.items.items():
-            # A window with too few words of the items of its length is too far from each.
-            np.cumsum(self.members[n][codes], dtype=np.int32, out=known[1:])
-            windows = np.flatnonzero(known[n:] - known[:-n] >= n - self.allowed(n))
-            if not len(windows):
+        for (k, row, lo), hi in zip(met[begins].tolist(), met[ends, 2].tolist(), strict=True):
+            item, own = self.items[k]
+            most = self.allowed(len(own))
+            if best.get((row, item), most + 1) == 0:
                 continue
-            tried = set()
-            for walk in range(self.walks):
-                keys, found = self.keys[n, walk]
-                made = self.embed(codes, windows, n, walk)
-                near = np.minimum(np.searchsorted(keys, made), len(keys) - 1)
-                for k in np.flatnonzero(keys[near] == made):
-                    tried |= {(int(windows[k]), i) for i in found[int(made[k])]}
-            self._check(codes, owner, n, own, tried, best)
+            stretch = words[max(lo - most, int(first[row])) : min(hi + len(own) + most, int(first[row + 1]))]
+            if (edits := closest(own, stretch)) <= most:
+                best[row, item] = min(edits, best.get((row, item), edits))
         return [(r, item, e) for (r, item), e in best.items()]
 
-    def _check(self, codes, owner, n, own, tried, best) -> None:
-        most = self.allowed(n)
-        for start, i in sorted(tried):
-            item, words = own[i]
-            # The window's middle tells its text; neighbours beyond its ends are gaps.
-            r = int(owner[min(max(start + n // 2 - self.gap, 0), len(owner) - 1)])
-            if best.get((r, item), most + 1) == 0:
-                continue
-            lo, hi = max(start - most, 0), start + n + most
-            if (edits := closest(words, codes[lo:hi])) <= most:
-                best[r, item] = min(edits, best.get((r, item), edits))
-
 
-def _blocks(benchmark: DataFrame, edits: float, recall: float) -> Iterator[ItemIndex]:
+def _blocks(benchmark: DataFrame, edits: float) -> Iterator[ItemIndex]:
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], edits, recall)
+        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], edits)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.99) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
     """(doc_id, item_id, edits): every benchmark item found in a document.
 
     An item counts as found when at most ``edits`` times its number of words
     must be changed, added or removed; ``edits`` in the result is the fewest
-    seen. Exact copies are always found, those with all edits allowed with
-    probability ``recall`` at least. Null or wordless texts and items match
-    nothing; repeated rows are reported as often as they occur.
+    over the document. Null or wordless texts and items match nothing; repeated
+    rows are reported as often as they occur.
     """
 
     def search(index):
@@ -197,11 +157,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall
         return run
 
     send = docs.sparkSession.sparkContext.broadcast
-    parts = [docs.select("doc_id", "text").mapInArrow(search(send(b)), "doc_id long, item_id long, edits int") for b in _blocks(benchmark, edits, recall)]
+    parts = [docs.select("doc_id", "text").mapInArrow(search(send(b)), "doc_id long, item_id long, edits int") for b in _blocks(benchmark, edits)]
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.99) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
     """The documents, all columns kept, in which ``find_items`` finds nothing."""
 
     def clean(index):
@@ -213,6 +173,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2,
 
         return run
 
-    for block in _blocks(benchmark, edits, recall):
+    for block in _blocks(benchmark, edits):
         docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
     return docs

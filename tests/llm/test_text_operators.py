@@ -118,6 +118,21 @@ def test_benchmark_items_are_found_with_changed_words(spark, docs):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(table, bench).collect()} == {3, 4}
 
 
+def test_benchmark_copies_with_all_edits_allowed_are_found(spark):
+    draw = random.Random(11)
+    items = [_text(draw, 1 + k % 60).split() for k in range(400)]
+    texts = []
+    for k, item in enumerate(items):
+        copy = list(item)
+        for place in sorted(draw.sample(range(len(item)), len(item) // 5), reverse=True):
+            gone, new = draw.choice([(1, ["new"]), (0, ["new"]), (1, [])])
+            copy[place : place + gone] = new
+        texts.append((k, " ".join(["before", *copy, "after"])))
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()}
+    assert {(k, k) for k in range(len(items))} <= found
+
+
 def test_patterns_and_valid_values():
     text = "a.b@mail.example.org 10.0.0.256 10.0.0.255 4111 1111 1111 1111 4111111111111112 +44 (20) 7946-0000"
     assert [text[a:b] for a, b, _ in personal_data.pattern_spans(text)] == ["a.b@mail.example.org", "10.0.0.255", "+44 (20) 7946-0000"]
