@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwatch.llm import decontamination, license_scan, mixing, ngram_join, personal_data, quality_classifier, quality_rules, sharding, site_lines
+from slotwatch.llm import decontamination, language_id, lexical_search, license_scan, mixing, ngram_join, personal_data, quality_classifier, quality_rules, sharding, site_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices that documents contain."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document from a model that never saw the held-out ones."""
+    docs = _table(spark, data_dir, "documents")
+    aside = quality_classifier.held_out()
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~aside)))
+    return found.select("doc_id", aside.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return lexical_search.search(lexical_search.build_index(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"))
