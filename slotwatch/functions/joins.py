@@ -23,9 +23,8 @@ SALTS = 64
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default
-    ``BROADCAST_MAX_ROWS``; counting stops early)."""
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    ``BROADCAST_MAX_ROWS``)."""
+    return df.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
 
 
 def join_lookup(

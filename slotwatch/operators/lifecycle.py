@@ -13,10 +13,11 @@ a sighting and lacks the slot, a cancellation at a sighting whose previous
 series grab lacked it, and the final status is whether the slot was seen at
 the last series grab before its time. Both give the same rows.
 
-Plan shape: the schedule arrives hash-partitioned by slot (see
-``prepare_schedule``). The per-series grab tables are tiny (series x runs) and
-are broadcast behind a size check, so the slot side never shuffles by series,
-and every per-slot window or aggregate runs without a further exchange. A
+Plan shape: the history numbers all runs and holds the sightings of a slot as
+bits, 64 runs a word, so that they are summed up where they are read. Activity
+needs the prepared schedule, which arrives hash-partitioned by slot (see
+``prepare_schedule``). The per-series tables are tiny (series x runs) and are
+broadcast behind a size check, so the slot side never shuffles by series. A
 slot's group is bounded by the number of runs, so no task can receive an
 unbounded group even when one series holds a third of all rows.
 """
@@ -30,6 +31,7 @@ from slotwatch.functions import time as T
 from slotwatch.functions.joins import join_lookup
 from slotwatch.keys import AVAILABLE, BOOK, BOOKED, CANCEL, DEFAULT_TZ, SERIES, SLOT
 from slotwatch.operators.prepare import last_grab, require_columns
+from slotwatch.plans.workspace import checkpoint_root
 
 SCHEDULE_COLUMNS = ["id", "test", "appointment", "grab"]
 HISTORY_COLUMNS = ["id", "test", "appointment", "grab", "status"]
@@ -110,6 +112,50 @@ def _grabs_up_to_slot(since_first_seen: bool = False) -> Column:
     return F.filter("grabs", lambda g: g <= F.col("appointment"))
 
 
+# --------------------------------------------------------------------------
+# Runs as bits
+
+
+def number_runs(schedule: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """(grab, run, word, mask): every run time numbered from 0, with the word of
+    64 runs it falls in and its bit there, stored.
+
+    ``runs`` gives the run times if they are known already. The table has one row
+    per run, at most one a minute, so it may always be broadcast.
+    """
+    checkpoint_root(schedule.sparkSession)
+    times = schedule.select("grab").distinct() if runs is None else runs
+    numbered = times.withColumn("run", F.row_number().over(Window.orderBy("grab")) - 1)
+    word, bit = F.shiftright("run", 6), F.col("run").bitwiseAND(63)
+    return numbered.select("grab", "run", word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mask")).checkpoint()
+
+
+def _slot_bits(
+    schedule: DataFrame, runs: DataFrame, past_only: bool, as_of: Column | str | None
+) -> DataFrame:
+    """Per slot: ``seen`` and ``listed``, the runs that listed the slot and those
+    that listed any slot of its series, as maps from word to bits; and its first
+    sighting.
+
+    Sightings turn into bits where they are read, so 64 runs of a slot cross the
+    shuffle as one number. The bits of the series are few (series x runs / 64),
+    are stored once and also give the cutoff.
+    """
+    bits = schedule.select(*SLOT, "grab").join(F.broadcast(runs), "grab")
+    series = bits.groupBy(*SERIES, "word").agg(F.bit_or("mask").alias("bits"), F.max("grab").alias("last")).checkpoint()
+    if as_of is not None or past_only:
+        cutoff = series.select(F.max("last")).scalar() if as_of is None else _cutoff(schedule, past_only, as_of)
+        bits = bits.filter(F.col("appointment") <= cutoff)
+    words = bits.groupBy(*SLOT, "word").agg(F.bit_or("mask").alias("bits"), F.min("grab").alias("first"))
+    as_map = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    # A slot grows into a row per run, so slots are spread over the session's
+    # shuffle partitions, not over the few that their own size would call for.
+    width = int(schedule.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = words.repartition(width, *SLOT).groupBy(*SLOT).agg(as_map.alias("seen"), F.min("first").alias("first_seen"))
+    listed = series.repartition(*SERIES).groupBy(*SERIES).agg(as_map.alias("listed"))
+    return join_lookup(slots, listed, SERIES, size_rows=series, salt_by="appointment")
+
+
 # --------------------------------------------------------------------------
 # History
 
@@ -119,7 +165,7 @@ def history(
     past_only: bool = True,
     as_of: Column | str | None = None,
     since_first_seen: bool = False,
-    series_grab_bound: int | None = None,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """Status of every slot at every grab of its series up to the slot time.
 
@@ -129,30 +175,26 @@ def history(
     cutoff). With ``since_first_seen`` each slot starts at its first sighting,
     so a slot not yet posted does not read as booked.
 
-    Listed pairs come straight from the schedule; the missing ones are the
-    series grabs minus the slot's sightings (a hash-set difference per slot),
-    so no big-to-big join is needed. ``series_grab_bound`` (a proven upper
-    bound on the schedule's (series, grab) pairs) saves the size check.
+    The rows come from bits: a run of the series has a row, and the slot's own
+    bit is its status. Repeated schedule rows change nothing. ``runs`` gives the
+    run times (``grab``) if they are known, which saves finding them.
     """
+    return _history(schedule, number_runs(schedule, runs), past_only, as_of, since_first_seen).select(*HISTORY_COLUMNS)
+
+
+def _history(schedule: DataFrame, runs: DataFrame, past_only: bool, as_of: Column | str | None, since_first_seen: bool) -> DataFrame:
+    """History rows with the bits of their slot and all columns of ``runs``."""
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
-    cutoff = _cutoff(schedule, past_only, as_of)
-    available = (
-        _restrict(schedule, cutoff)
-        .filter(F.col("grab") <= F.col("appointment"))
-        .select(*SLOT, "grab", F.lit(AVAILABLE).alias("status"))
+    slots = _slot_bits(schedule, runs.select("grab", "word", "mask"), past_only, as_of)
+    words = slots.select("*", F.explode("listed").alias("word", "listed_bits"))
+    words = words.withColumn("seen_bits", F.coalesce(F.try_element_at("seen", "word"), F.lit(0)))
+    rows = words.join(F.broadcast(runs), "word").filter(
+        (F.col("listed_bits").bitwiseAND(F.col("mask")) != 0) & (F.col("grab") <= F.col("appointment"))
     )
-    slots = _slots_with_series_grabs(schedule, cutoff, series_grab_bound)
-    # Each slot row expands into one row per missed grab, so spread the small
-    # slot table over the session's shuffle partitions (by slot key, keeping
-    # the per-slot clustering) instead of the few partitions adaptive
-    # execution would size from its input.
-    width = int(schedule.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    booked = slots.repartition(width, *SLOT).select(
-        *SLOT,
-        F.explode(F.array_except(_grabs_up_to_slot(since_first_seen), F.col("seen"))).alias("grab"),
-        F.lit(BOOKED).alias("status"),
-    )
-    return available.unionByName(booked)
+    if since_first_seen:
+        rows = rows.filter(F.col("grab") >= F.col("first_seen"))
+    booked = F.col("seen_bits").bitwiseAND(F.col("mask")) == 0
+    return rows.withColumn("status", F.when(booked, F.lit(BOOKED)).otherwise(F.lit(AVAILABLE)))
 
 
 def history_dense(
@@ -338,22 +380,51 @@ def first_bookings(schedule: DataFrame, series_grab_bound: int | None = None) ->
 _GRAINS = {"hour": 1, "3hour": 3, "day": 24}
 
 
+def _bucket(grain: str, tz: str) -> Column:
+    if grain not in _GRAINS:
+        raise ValueError(f"grain must be one of {sorted(_GRAINS)}, not {grain!r}")
+    wall = T.to_wall("grab", tz)
+    return T.midnight(wall) if grain == "day" else T.floor_hours(wall, _GRAINS[grain])
+
+
 def bucket_status(history_df: DataFrame, grain: str = "hour", tz: str = DEFAULT_TZ) -> DataFrame:
     """Each history row with the local bucket of its grab (one hour, three
     hours or one day, as a wall time) and whether the slot was booked at any
     grab of that bucket. The window is per slot and bucket, a group of at most
     a day of runs."""
     require_columns(history_df, HISTORY_COLUMNS, "history")
-    if grain not in _GRAINS:
-        raise ValueError(f"grain must be one of {sorted(_GRAINS)}, not {grain!r}")
-    wall = T.to_wall("grab", tz)
-    bucket = T.midnight(wall) if grain == "day" else T.floor_hours(wall, _GRAINS[grain])
     w = Window.partitionBy(*SLOT, "bucket")
-    return history_df.withColumn("bucket", bucket).withColumn(
+    return history_df.withColumn("bucket", _bucket(grain, tz)).withColumn(
         "bucket_booked", F.bool_or(F.col("status") == BOOKED).over(w)
     )
 
 
+def bucket_status_from_schedule(
+    schedule: DataFrame, grain: str = "hour", tz: str = DEFAULT_TZ, past_only: bool = True, runs: DataFrame | None = None
+) -> DataFrame:
+    """``bucket_status`` of the history of a schedule, without a window over it.
+
+    A bucket is a mask over the numbered runs, the same for all slots, in one
+    part per word. The slot was booked in it when a run of the mask and of its
+    series lacks the slot's bit. Only in the bucket that the slot's own time cuts
+    short are runs looked at singly.
+    """
+    numbered = number_runs(schedule, runs).withColumn("bucket", _bucket(grain, tz))
+    parts = numbered.groupBy("bucket", "word").agg(
+        F.bit_or("mask").alias("bits"), F.max("grab").alias("last"), F.collect_list(F.struct("grab", "mask")).alias("runs")
+    )
+    buckets = parts.groupBy("bucket").agg(F.collect_list(F.struct("word", "bits", "last", "runs")).alias("parts"))
+
+    def booked(part: Column) -> Column:
+        listed, seen = (F.coalesce(F.try_element_at(c, part["word"]), F.lit(0)) for c in ("listed", "seen"))
+        missed = listed.bitwiseAND(F.bitwise_not(seen))
+        singly = F.exists(part["runs"], lambda r: (r["grab"] <= F.col("appointment")) & (missed.bitwiseAND(r["mask"]) != 0))
+        return F.when(part["last"] <= F.col("appointment"), missed.bitwiseAND(part["bits"]) != 0).otherwise(singly)
+
+    rows = _history(schedule, numbered, past_only, None, False).join(F.broadcast(buckets), "bucket")
+    return rows.select(*HISTORY_COLUMNS, "bucket", F.exists("parts", booked).alias("bucket_booked"))
+
+
 # --------------------------------------------------------------------------
 # Counts and chart data
 

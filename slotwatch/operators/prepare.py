@@ -7,7 +7,9 @@ with both times as UTC ``TIMESTAMP_NTZ``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
@@ -112,9 +114,9 @@ def _probe(raw: DataFrame, lookup: DataFrame, kind: str, column: str, keep: list
     return raw.join(F.broadcast(side), cond, "left").drop("_h", "_t")
 
 
-def _checked(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
+def _checked(raw: DataFrame, tz: str, ages: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Raw rows plus the parsed times and the first failing check (null if
-    valid), and ``_age_rank`` (order rank of the age group).
+    valid), and with ``ages`` ``_age_rank`` (order rank of the age group).
 
     Time-zone conversion and the checks for skipped and repeated hours are the
     costly part of preparation. They depend on the text only, and distinct
@@ -131,13 +133,13 @@ def _checked(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
     if used_lookup:
         df = _probe(raw, lookup, "a", "appointment_time", ["_utc", "_time_reason"])
         df = _probe(df, lookup, "g", "grab_time", ["_grab"])
-        df = _probe(df, lookup, "age", "age_group", ["_age_rank"])
+        if ages:
+            df = _probe(df, lookup, "age", "age_group", ["_age_rank"])
     else:
         df = raw.select(
             *raw.columns,
             *_time_columns(F.col("appointment_time"), tz),
             _grab_column(F.col("grab_time")),
-            F.lit(None).cast("int").alias("_age_rank"),
         )
     reason: Column = (
         F.when(F.col("center_id").isNull(), F.lit("null_id"))
@@ -168,24 +170,54 @@ def invalid_counts(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return invalid_rows(raw, tz).groupBy("reason").count().withColumnRenamed("count", "rows")
 
 
-def _prepare(raw: DataFrame, tz: str) -> tuple[DataFrame, DataFrame | None]:
+def _prepare(raw: DataFrame, tz: str, counts: Observation | str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The schedule and the value lookup it used (None when the work was
     done inline); see ``prepare_schedule``."""
     require_columns(raw, REQUIRED_RAW, "raw snapshot")
     checked, values = _checked(raw, tz)
+    if counts is not None:
+        checked = checked.observe(counts, *[F.count_if(F.col("_reason") == r).alias(r) for r in REASONS])
     return _schedule_from_checked(checked, values), values
 
 
-def _schedule_from_checked(checked: DataFrame, values: DataFrame | None) -> DataFrame:
-    valid = checked.filter(F.col("_reason").isNull())
-    typed = valid.select(
+def _typed(checked: DataFrame, *more: str) -> DataFrame:
+    """The valid rows: slot, grab and ``more`` columns."""
+    return checked.filter(F.col("_reason").isNull()).select(
         F.col("center_id").cast("bigint").alias("id"),
         F.col("test_type").alias("test"),
-        F.col("age_group"),
-        F.col("_age_rank"),
         F.col("_utc").alias("appointment"),
         F.col("_grab").alias("grab"),
-    ).repartition(*SLOT)
+        *more,
+    )
+
+
+@dataclass(frozen=True)
+class Sightings:
+    """Valid raw rows as typed (id, test, appointment, grab), repeats included.
+
+    They serve every result that repeated rows cannot change. No row has been
+    shuffled yet, so such a result is aggregated where the rows are read.
+    ``runs`` holds the run times of the table (``grab``), each once, maybe with
+    some at which no row was valid; ``series_grab_bound`` is a proven upper bound
+    on the distinct (series, grab) pairs. Both are None when there are too many
+    distinct values to look up.
+    """
+
+    rows: DataFrame
+    runs: DataFrame | None
+    series_grab_bound: int | None
+
+
+def sightings(raw: DataFrame, tz: str = DEFAULT_TZ) -> Sightings:
+    """The valid rows of a raw table, by the rules of ``prepare_schedule``."""
+    require_columns(raw, REQUIRED_RAW, "raw snapshot")
+    checked, values = _checked(raw, tz, ages=False)
+    runs = None if values is None else values.filter("_grab is not null").select(F.col("_grab").alias("grab")).distinct()
+    return Sightings(_typed(checked), runs, _series_grab_bound(values))
+
+
+def _schedule_from_checked(checked: DataFrame, values: DataFrame | None) -> DataFrame:
+    typed = _typed(checked, "age_group" if values is None else "_age_rank").repartition(*SLOT)
     if values is not None:
         # Hash aggregation on the age rank, mapped back to the text after.
         ranked = typed.groupBy(*SLOT, "grab").agg(F.max("_age_rank").alias("_age_rank"))
@@ -230,7 +262,9 @@ def prepare_with_quarantine(raw: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataF
     return _schedule_from_checked(checked, values), invalid, _series_grab_bound(values)
 
 
-def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ, on_invalid: str = "drop") -> DataFrame:
+def prepare_schedule(
+    raw: DataFrame, tz: str = DEFAULT_TZ, on_invalid: str = "drop", counts: Observation | str | None = None
+) -> DataFrame:
     """Typed, deduplicated schedule of free slots per run.
 
     Valid rows have a center id and test, a grab time ``yyyy-MM-dd HH:mm`` in
@@ -245,6 +279,10 @@ def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ, on_invalid: str = "dr
     ``on_invalid='raise'`` fails with ``ValueError`` naming the first reason
     found instead of leaving invalid rows out (one small job that stops at
     the first invalid row).
+
+    ``counts`` has the rejected rows counted by reason while the result is
+    computed: an ``Observation`` holds them afterwards, and a name publishes them
+    as observed metrics of the run.
     """
     if on_invalid not in ("drop", "raise"):
         raise ValueError(f"on_invalid must be 'drop' or 'raise', not {on_invalid!r}")
@@ -252,7 +290,7 @@ def prepare_schedule(raw: DataFrame, tz: str = DEFAULT_TZ, on_invalid: str = "dr
         hit = invalid_rows(raw, tz).select("reason").limit(1).collect()
         if hit:
             raise ValueError(f"raw snapshot holds invalid rows, e.g. {hit[0]['reason']}")
-    return _prepare(raw, tz)[0]
+    return _prepare(raw, tz, counts)[0]
 
 
 def last_grab(schedule: DataFrame) -> Column:

@@ -150,8 +150,10 @@ def grab_times(schedule: DataFrame, offset: int = 100, n: int = 5) -> DataFrame:
 
 
 def snapshot_yield(schedule: DataFrame, tz: str = "Europe/London") -> DataFrame:
-    """Per series and grab: distinct slot times and distinct local days listed."""
-    return schedule.groupBy(*SERIES, "grab").agg(
-        F.countDistinct("appointment").alias("slots"),
-        F.countDistinct(T.local_date("appointment", tz)).alias("days"),
-    )
+    """Per series and grab: distinct slot times and distinct local days listed.
+
+    Slot times are counted within their local day first, so only one distinct
+    count is needed. Repeated rows change nothing.
+    """
+    by_day = schedule.groupBy(*SERIES, "grab", T.local_date("appointment", tz).alias("_day")).agg(F.countDistinct("appointment").alias("slots"))
+    return by_day.groupBy(*SERIES, "grab").agg(F.sum("slots").alias("slots"), F.count(F.lit(1)).alias("days"))

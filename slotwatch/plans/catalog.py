@@ -8,7 +8,7 @@ tables (``free_slots``, ``centers``, ``portal_pages``) and returns a lazy
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from slotwatch.keys import DEFAULT_TZ
 from slotwatch.operators import lifecycle as L
@@ -43,12 +43,21 @@ def bounded_schedule(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -
     return P.prepare_schedule_bounded(raw_snapshots(spark, data_dir), tz)
 
 
+def sightings(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> P.Sightings:
+    """Valid rows, not yet shuffled, for results that repeated rows cannot change."""
+    return P.sightings(raw_snapshots(spark, data_dir), tz)
+
+
 # ---------------------------------------------------------------- preparation
 
 
-def prepare_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, deduplicated schedule of free slots per run."""
-    return schedule(spark, data_dir)
+def prepare_schedule(spark: SparkSession, data_dir: str, counts: Observation | str = "invalid_rows") -> DataFrame:
+    """Typed, deduplicated schedule of free slots per run.
+
+    Running it also counts the rejected rows by reason, into ``counts`` or as
+    the run's observed metrics ``invalid_rows``.
+    """
+    return P.prepare_schedule(raw_snapshots(spark, data_dir), counts=counts)
 
 
 def invalid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,32 +83,32 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every past slot at every run of its series."""
-    sched, bound = bounded_schedule(spark, data_dir)
-    return L.history(sched, series_grab_bound=bound)
+    seen = sightings(spark, data_dir)
+    return L.history(seen.rows, runs=seen.runs)
 
 
 def history_all_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of all slots, future ones included."""
-    sched, bound = bounded_schedule(spark, data_dir)
-    return L.history(sched, past_only=False, series_grab_bound=bound)
+    seen = sightings(spark, data_dir)
+    return L.history(seen.rows, past_only=False, runs=seen.runs)
 
 
 def history_since_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past-slot history starting at each slot's first sighting."""
-    sched, bound = bounded_schedule(spark, data_dir)
-    return L.history(sched, since_first_seen=True, series_grab_bound=bound)
+    seen = sightings(spark, data_dir)
+    return L.history(seen.rows, since_first_seen=True, runs=seen.runs)
 
 
 def history_of_past_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """History computed after restricting the schedule to past slots."""
-    sched, bound = bounded_schedule(spark, data_dir)
-    return L.history(P.past_slots(sched), series_grab_bound=bound)
+    seen = sightings(spark, data_dir)
+    return L.history(P.past_slots(seen.rows), runs=seen.runs)
 
 
 def final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past slot's last run before its time and its status then."""
-    sched, bound = bounded_schedule(spark, data_dir)
-    return L.final_status_from_schedule(sched, series_grab_bound=bound)
+    seen = sightings(spark, data_dir)
+    return L.final_status_from_schedule(seen.rows, series_grab_bound=seen.series_grab_bound)
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,19 +122,24 @@ def first_action(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.first_action(activity(spark, data_dir))
 
 
+def _bucket_status(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    seen = sightings(spark, data_dir)
+    return L.bucket_status_from_schedule(seen.rows, grain, runs=seen.runs)
+
+
 def bucket_status_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows with their local hour and whether the slot was booked at any run of that hour."""
-    return L.bucket_status(history(spark, data_dir), "hour")
+    return _bucket_status(spark, data_dir, "hour")
 
 
 def bucket_status_3hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows with their local three-hour block and whether the slot was booked in it."""
-    return L.bucket_status(history(spark, data_dir), "3hour")
+    return _bucket_status(spark, data_dir, "3hour")
 
 
 def bucket_status_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows with their local day and whether the slot was booked at any run that day."""
-    return L.bucket_status(history(spark, data_dir), "day")
+    return _bucket_status(spark, data_dir, "day")
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,12 +196,12 @@ def occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest run at which each slot was seen free."""
-    return Po.first_appearance(schedule(spark, data_dir))
+    return Po.first_appearance(sightings(spark, data_dir).rows)
 
 
 def first_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest run listing any slot of a series, per UTC appointment date."""
-    return Po.first_posting(schedule(spark, data_dir))
+    return Po.first_posting(sightings(spark, data_dir).rows)
 
 
 def open_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,14 +255,14 @@ def wave_open_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers that posted in neither wave."""
-    sched = schedule(spark, data_dir)
+    sched = sightings(spark, data_dir).rows
     first = Po.first_appearance(sched)
     return Po.remaining_centers(sched, Po.wave_centers(first, Po.posting_waves(first)))
 
 
 def remaining_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests and first-appearance times of the centers outside both waves."""
-    sched = schedule(spark, data_dir)
+    sched = sightings(spark, data_dir).rows
     first = Po.first_appearance(sched)
     cohorts = Po.wave_centers(first, Po.posting_waves(first))
     return Po.remaining_profile(first, Po.remaining_centers(sched, cohorts))
@@ -295,12 +309,12 @@ def center_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct appointments per series."""
-    return Pr.slot_counts(schedule(spark, data_dir))
+    return Pr.slot_counts(sightings(spark, data_dir).rows)
 
 
 def centers_by_test_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers ranked by number of tests, fewest first."""
-    return Pr.centers_by_test_types(schedule(spark, data_dir))
+    return Pr.centers_by_test_types(sightings(spark, data_dir).rows)
 
 
 def centers_by_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,27 +349,27 @@ def time_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grab_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs 101 to 105 in time order."""
-    return Pr.grab_times(schedule(spark, data_dir), offset=100, n=5)
+    return Pr.grab_times(sightings(spark, data_dir).rows, offset=100, n=5)
 
 
 def snapshot_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct slot times and local days per series and run."""
-    return Pr.snapshot_yield(schedule(spark, data_dir))
+    return Pr.snapshot_yield(sightings(spark, data_dir).rows)
 
 
 def time_spine_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled half-day grid per series."""
-    return Sp.time_spine(schedule(spark, data_dir), "D")
+    return Sp.time_spine(sightings(spark, data_dir).rows, "D")
 
 
 def time_spine_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled three-hour grid per series."""
-    return Sp.time_spine(schedule(spark, data_dir), "H")
+    return Sp.time_spine(sightings(spark, data_dir).rows, "H")
 
 
 def time_spine_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled weekly grid per series: first date, Mondays, last date."""
-    return Sp.time_spine(schedule(spark, data_dir), "W")
+    return Sp.time_spine(sightings(spark, data_dir).rows, "W")
 
 
 # ------------------------------------------------------------ waits and more
@@ -363,7 +377,7 @@ def time_spine_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_free_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wait from each run to the next free appointment of each series."""
-    return Wt.next_free_wait(schedule(spark, data_dir))
+    return Wt.next_free_wait(sightings(spark, data_dir).rows)
 
 
 def center_wait_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

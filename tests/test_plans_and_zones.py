@@ -30,12 +30,31 @@ def test_no_python_and_no_cartesian_product(spark, name):
         assert op not in plan, f"{name} plans {op}"
 
 
-def test_history_does_not_shuffle_slots_by_series(spark):
-    df = catalog.history(spark, os.path.join(data_root(), "sf0.001"))
-    plan = _plan(df)
-    # The per-series grab arrays reach the slots through a broadcast; no
-    # sort-merge join on the series moves the slots.
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+EARLY = ["first_appearance", "first_posting", "slot_counts", "grab_times", "time_spine_day", "snapshot_yield", "final_status", "history"]
+
+
+def _shuffle_inputs(node) -> tuple[bool, list[str]]:
+    """Whether files are scanned below a plan node, and what feeds the first shuffles above these scans."""
+    children = [node.children().apply(k) for k in range(node.children().size())]
+    below = [_shuffle_inputs(c) for c in children]
+    scans, inputs = "parquet" in node.nodeName() or any(s for s, _ in below), [n for _, names in below for n in names]
+    if scans and not inputs and node.nodeName() == "Exchange":
+        inputs = [children[0].nodeName()]
+    return scans, inputs
+
+
+@pytest.mark.parametrize("name", EARLY)
+def test_rows_are_aggregated_before_they_are_shuffled(spark, name):
+    df = getattr(catalog, name)(spark, os.path.join(data_root(), "sf0.001"))
+    scans, inputs = _shuffle_inputs(df._jdf.queryExecution().executedPlan().initialPlan())
+    assert scans and inputs and all("Aggregate" in name for name in inputs)
+
+
+def test_history_shuffles_no_run_times(spark):
+    plan = _plan(catalog.history(spark, os.path.join(data_root(), "sf0.001")))
+    assert "SortMergeJoin" not in plan and "Window" not in plan
+    # Slots cross the shuffle with words of bits; the only times are their own and their first sighting.
+    assert "collect_list(grab" not in plan
 
 
 def test_results_do_not_depend_on_session_time_zone(spark):

@@ -42,6 +42,8 @@ def test_schedule_forms_equal_dense(spark, rows, past_only, since):
     dense = L.history_dense(sched, past_only=past_only, since_first_seen=since)
     fast = L.history(sched, past_only=past_only, since_first_seen=since)
     assert _rows(fast, L.HISTORY_COLUMNS) == _rows(dense, L.HISTORY_COLUMNS)
+    repeated = sched.unionByName(sched.limit(7))
+    assert _rows(L.history(repeated, past_only=past_only, since_first_seen=since), L.HISTORY_COLUMNS) == _rows(dense, L.HISTORY_COLUMNS)
     acts = L.activity_from_schedule(sched, past_only=past_only, since_first_seen=since)
     assert _rows(acts, L.ACTIVITY_COLUMNS) == _rows(L.activity(dense), L.ACTIVITY_COLUMNS)
     if not since:
@@ -51,6 +53,31 @@ def test_schedule_forms_equal_dense(spark, rows, past_only, since):
         )
 
 
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=sightings, past_only=st.booleans(), grain=st.sampled_from(["hour", "3hour", "day"]))
+def test_buckets_from_bits_equal_the_window(spark, rows, past_only, grain):
+    sched = _frame(spark, rows)
+    cols = [*L.HISTORY_COLUMNS, "bucket", "bucket_booked"]
+    dense = L.bucket_status(L.history_dense(sched, past_only=past_only), grain)
+    assert _rows(L.bucket_status_from_schedule(sched, grain, past_only=past_only), cols) == _rows(dense, cols)
+
+
+def test_more_runs_than_one_word_holds(spark):
+    """Every ten minutes for two days: days span several words of 64 runs, and slot times cut into them."""
+    rows = [
+        (s, "T", "adult", BASE + timedelta(minutes=95 * a), BASE + timedelta(minutes=10 * g))
+        for s in (1, 2) for a in range(30) for g in range(290) if (a * 7 + g // 3) % (3 + s) and (s == 1 or g % 90 < 70)
+    ]
+    sched = spark.createDataFrame(rows, SCHED)
+    for since in (False, True):
+        dense = L.history_dense(sched, since_first_seen=since)
+        assert _rows(L.history(sched, since_first_seen=since), L.HISTORY_COLUMNS) == _rows(dense, L.HISTORY_COLUMNS)
+    dense = L.history_dense(sched)
+    for grain in ("hour", "day"):
+        cols = [*L.HISTORY_COLUMNS, "bucket", "bucket_booked"]
+        assert _rows(L.bucket_status_from_schedule(sched, grain), cols) == _rows(L.bucket_status(dense, grain), cols)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=sightings)
 def test_actions_alternate_and_net_change_matches(spark, rows):
