@@ -230,7 +230,7 @@ def page_snapshot_audit(pages: DataFrame, from_pages: DataFrame, schedule: DataF
     """Appointments per run and series that the schedule rebuilt from stored
     pages and the snapshot schedule both list, or only one of them. Runs
     without stored pages are not compared."""
-    minute = F.date_trunc("minute", F.col("grab").cast("timestamp_ntz")).cast("timestamp_ntz")
+    minute = T.minute_text("grab").cast("timestamp_ntz")
     runs = pages.select(minute.alias("grab")).distinct()
     side = lambda df, in_pages: df.select("grab", *SLOT, F.lit(in_pages).alias("_pages"))
     listed = side(from_pages, True).unionByName(side(schedule, False)).join(runs, "grab", "left_semi")

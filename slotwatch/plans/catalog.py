@@ -60,11 +60,6 @@ def prepare_schedule(spark: SparkSession, data_dir: str, counts: Observation | s
     return P.prepare_schedule(raw_snapshots(spark, data_dir), counts=counts)
 
 
-def invalid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows the schedule rejects, with the first failing check."""
-    return P.invalid_rows(raw_snapshots(spark, data_dir))
-
-
 def past_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule rows not after the last run of the table."""
     return P.past_slots(schedule(spark, data_dir))

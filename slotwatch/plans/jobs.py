@@ -9,6 +9,8 @@ stage it was running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,8 @@ from slotwatch.sources import pages as PG
 from slotwatch.sources import writers as W
 
 
-def _save(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _save(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -96,9 +95,7 @@ def center_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores every run of the snapshot table as run files; returns the rows
     written per run."""
-    runs_dir = new_work_dir(spark, "runs")
-    written = W.write_run(spark, raw_snapshots(spark, data_dir), table(spark, data_dir, "centers"), runs_dir)
-    return _save(written, f"{runs_dir}-written")
+    return W.write_run(spark, raw_snapshots(spark, data_dir), table(spark, data_dir, "centers"), new_work_dir(spark, "runs"))
 
 
 def write_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +104,40 @@ def write_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.write_master(spark, raw_snapshots(spark, data_dir), master_dir)[1]
 
 
+def invalid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quarantine table: raw rows the schedule rejects, with the
+    first failing check; returns it."""
+    return _save(P.invalid_rows(raw_snapshots(spark, data_dir)), f"{new_work_dir(spark, 'quarantine')}/invalid_rows")
+
+
+def extract_pages(pages: DataFrame, extract: Callable[..., DataFrame], out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What ``extract`` (of ``sources.pages``) finds on the pages, and one row
+    (page_id, grab, error) per page it cannot use: two stored tables from one
+    parse, under ``failed=0`` and ``failed=1`` of ``out_dir``."""
+    parsed = extract(pages, with_errors=True).withColumn("failed", F.col("error").isNotNull().cast("int"))
+    parsed.write.partitionBy("failed").parquet(out_dir)
+    stored = pages.sparkSession.read.schema(parsed.schema).parquet(out_dir)
+    return stored.filter("failed = 0").drop("error", "failed"), stored.filter("failed = 1").select("page_id", "grab", "error")
+
+
+def _extracted(spark: SparkSession, data_dir: str, extract: Callable[..., DataFrame]) -> DataFrame:
+    out = new_work_dir(spark, extract.__name__.replace("_", "-"))
+    return extract_pages(table(spark, data_dir, "portal_pages"), extract, out)[0]
+
+
 def extract_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centers listed on the stored listing pages."""
-    return PG.extract_centers(table(spark, data_dir, "portal_pages"))
+    """Centers listed on the stored listing pages; also writes the page-error table."""
+    return _extracted(spark, data_dir, PG.extract_centers)
 
 
 def extract_test_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test types and slot-page links on the stored center pages."""
-    return PG.extract_test_types(table(spark, data_dir, "portal_pages"))
+    """Test types and slot-page links on the stored center pages; also writes the page-error table."""
+    return _extracted(spark, data_dir, PG.extract_test_types)
 
 
 def extract_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free times listed on the stored slot pages."""
-    return PG.extract_slots(table(spark, data_dir, "portal_pages"))
+    """Free times listed on the stored slot pages; also writes the page-error table."""
+    return _extracted(spark, data_dir, PG.extract_slots)
 
 
 def assemble_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,23 +152,20 @@ def pages_to_snapshot_files(
     (default ``out_dir/runs``; runs already there are refused) and an error
     table of pages that could not be parsed; returns the snapshot rows. Each
     page is parsed once; everything after parsing reads the parsed tables."""
-    centers = _save(PG.extract_centers(pages, with_errors=True), f"{out_dir}/parsed_centers")
-    tiles = _save(PG.extract_test_types(pages, with_errors=True), f"{out_dir}/parsed_tiles")
-    slots = _save(PG.extract_slots(pages, with_errors=True), f"{out_dir}/parsed_slots")
-    errors = [t.filter(F.col("error").isNotNull()).select("page_id", "grab", "error") for t in (centers, tiles, slots)]
-    _save(errors[0].unionByName(errors[1]).unionByName(errors[2]), f"{out_dir}/page_errors")
-    centers, tiles, slots = (t.filter(F.col("error").isNull()).drop("error") for t in (centers, tiles, slots))
+    (centers, bad_listings), (tiles, bad_centers), (slots, bad_slots) = (
+        extract_pages(pages, extract, f"{out_dir}/{extract.__name__}") for extract in (PG.extract_centers, PG.extract_test_types, PG.extract_slots)
+    )
+    _save(bad_listings.unionByName(bad_centers).unionByName(bad_slots), f"{out_dir}/page_errors")
     snapshot = _save(PG.assemble_parsed(centers, tiles, slots), f"{out_dir}/snapshot")
     stamp = F.concat(F.translate("grab_time", " :", "--"), F.lit("-00"))
-    appointments = snapshot.withColumn(
-        "run_file", F.concat(F.lit("RUN-"), stamp, F.lit("/appointments-"), stamp, F.lit(".csv"))
-    )
+    run_file = F.concat(F.lit("RUN-"), stamp, F.lit("/appointments-"), stamp, F.lit(".csv"))
     listed = centers.select(
         minute_text("grab").alias("grab_time"), "age_group",
         F.col("id").alias("center_id"), "name", "web", "latitude", "longitude", "address", "appointments_url",
     ).distinct()
+    # A run whose centers had no free time has a centers file too.
     runs_dir = runs_dir or f"{out_dir}/runs"
-    _save(W.write_run(spark, appointments, listed, runs_dir), f"{out_dir}/runs_written")
+    W.write_run(spark, snapshot.withColumn("run_file", run_file), listed.withColumn("run_file", run_file), runs_dir)
     return snapshot
 
 

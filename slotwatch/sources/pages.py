@@ -57,8 +57,8 @@ def _listing_rows(pdf: pd.DataFrame) -> list[dict]:
         base = {"page_id": page_id, "grab": grab, "age_group": age}
         doc = parse(html or "")
         blocks = doc.find_all("div", "search-result row")
-        if not blocks:
-            out.append({**base, "position": None, "error": "no result blocks"})
+        if not any(block.closed for block in blocks):
+            out.append({**base, "position": None, "error": "no complete result block" if blocks else "no result blocks"})
             continue
         for pos, block in enumerate(blocks, start=1):
             if not block.closed:

@@ -19,6 +19,8 @@ def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
         while local.startswith("//"):
             local = local[1:]
         return pafs.LocalFileSystem(), local
+    if path.startswith(("s3a://", "s3n://")):  # Spark's names for it
+        path = f"s3{path[3:]}"
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
