@@ -34,7 +34,8 @@ MAX_SENT_IDS = 2_000_000
 #: Counters that sum up a set for a first comparison, one byte each.
 CELLS = 128
 #: Bits that tell whether a set holds an odd number of the n-grams hashed to each.
-PARITY_BITS = 256
+#: They rule out pairs of sets of up to about twice as many n-grams.
+PARITY_BITS = 1024
 
 
 @dataclass(frozen=True)

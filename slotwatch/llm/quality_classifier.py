@@ -7,8 +7,9 @@ coordinate descent, and its margins are turned into probabilities on training
 texts kept aside.
 
 Fitting uses at most ``max_rows`` labelled documents, chosen by a hash of their
-id, and runs on the driver with that bound. Scoring runs over all documents in
-place, without a shuffle.
+id. Their indicators are found on the executors; the driver fits on these, at
+most 128 KB a text however long it is. Scoring runs over all documents in place,
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
         found[1] = same.any()
         found[2] = (same[1:] & same[:-1]).any()
         found[3] = j - i < 10
-        yield np.flatnonzero(found)
+        yield np.flatnonzero(found).astype(np.uint16)
 
 
 @dataclass
@@ -87,16 +88,20 @@ def _dual_coordinate_descent(rows: list[np.ndarray], good: np.ndarray, scale: np
     random = np.random.default_rng(0)
     sign = np.where(good, 1.0, -1.0)
     limit = c * len(good) / (2 * np.where(good, max(good.sum(), 1), max((~good).sum(), 1)))
-    values = [scale[f] / np.sqrt(len(f) + 1) for f in rows]
-    square = np.array([v @ v for v in values]) + 1e-9
+
+    def values(k: int) -> np.ndarray:
+        return scale[rows[k]] / np.sqrt(len(rows[k]) + 1)
+
+    square = np.array([v @ v for v in map(values, range(len(rows)))]) + 1e-9
     alpha, w = np.zeros(len(rows)), np.zeros(len(scale))
     for _ in range(passes):
         moved = 0.0
         for k in random.permutation(len(rows)):
-            gradient = sign[k] * (w[rows[k]] @ values[k]) - 1
+            v = values(k)
+            gradient = sign[k] * (w[rows[k]] @ v) - 1
             new = min(max(alpha[k] - gradient / square[k], 0.0), limit[k])
             if new != alpha[k]:
-                w[rows[k]] += (new - alpha[k]) * sign[k] * values[k]
+                w[rows[k]] += (new - alpha[k]) * sign[k] * v
                 moved = max(moved, abs(new - alpha[k]))
                 alpha[k] = new
         if moved < 1e-3:
@@ -116,8 +121,8 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(b[0]), float(b[1])
 
 
-def fit_quality(texts: list[str], good: list[bool], c: float = 1.0, passes: int = 30) -> QualityModel:
-    """Fit on texts and whether each is good.
+def fit_quality(rows: list[np.ndarray], good: list[bool], c: float = 1.0, passes: int = 30) -> QualityModel:
+    """Fit on the ``features`` of texts and whether each is good.
 
     Every fifth text only serves to turn margins into probabilities. With texts
     of one class alone, or none, every score is that class's share.
@@ -126,9 +131,6 @@ def fit_quality(texts: list[str], good: list[bool], c: float = 1.0, passes: int
     if len(set(good)) < 2:
         p = (y.sum() + 1) / (len(y) + 2)
         return QualityModel(np.zeros(1 << BITS), 1.0, float(np.log(p / (1 - p))))
-    rows = []
-    for at in range(0, len(texts), 500):
-        rows += features(pa.array(texts[at : at + 500], pa.string()))
     aside = np.arange(len(y)) % 5 == 4
     if len({*y[aside]}) < 2 or len({*y[~aside]}) < 2:
         aside[:] = False
@@ -157,9 +159,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = [by_id.where(F.col("quality") == q).orderBy(*order).limit(max_rows // 2) for q in (0, 1)]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # two longs a row, max_rows rows
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality")
-    found = sorted((r["doc_id"] * 0x9E3779B1 % (1 << 32), r["doc_id"], r["text"], r["quality"]) for r in rows.toLocalIterator())
-    return fit_quality([r[2] for r in found], [r[3] == 1 for r in found])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found = pa.array([f.tobytes() for f in features(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("quality").cast(pa.int32()), found], ["doc_id", "quality", "found"])
+
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "quality").mapInArrow(describe, "doc_id long, quality int, found binary")
+    found = sorted((r["doc_id"] * 0x9E3779B1 % (1 << 32), r["doc_id"], bytes(r["found"]), r["quality"]) for r in rows.toLocalIterator())
+    return fit_quality([np.frombuffer(r[2], np.uint16) for r in found], [r[3] == 1 for r in found])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -154,12 +155,27 @@ def test_tagger_learns_spans(spark):
 def test_classifier_on_held_out_texts():
     draw = random.Random(8)
     texts = [_text(draw, 60) if k % 2 else "!! ".join(_text(draw, 60).upper().split()) for k in range(300)]
-    model = quality_classifier.fit_quality(texts[:200], [k % 2 == 1 for k in range(200)])
+    model = quality_classifier.fit_quality(list(quality_classifier.features(pa.array(texts[:200]))), [k % 2 == 1 for k in range(200)])
     scores = model.score(pa.array([*texts[200:], None, ""]))
     assert ((scores[:100] >= 0.5) == (np.arange(100) % 2 == 1)).mean() > 0.97
     assert scores[100] == scores[101]
 
 
+def test_held_out_labels_do_not_matter(spark):
+    """Labels of held-out documents may say anything: the scores stay the same."""
+    draw = random.Random(9)
+    texts = [(k, _text(draw, 30) if k % 2 else "!! ".join(_text(draw, 30).upper().split())) for k in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    aside = {k for k, _ in texts if zlib.crc32(str(k).encode()) % 3 == 1}
+    scores = []
+    for wrong in (False, True):
+        labels = spark.createDataFrame([(k, (k % 2) ^ int(wrong and k in aside), 0) for k, _ in texts], "doc_id long, quality int, toxic int")
+        model = quality_classifier.learn_quality(docs, labels)
+        scores.append({r["doc_id"]: r["score"] for r in quality_classifier.score_quality(docs, model).collect()})
+    assert scores[0] == scores[1]
+    assert sum((scores[0][k] >= 0.5) == (k % 2 == 1) for k in aside) >= 0.97 * len(aside)
+
+
 def test_license_notices(spark):
     texts = [(1, f"{LONG}\nReleased under the MIT License."), (2, "a licensed work under way"), (3, None), (4, "licensed under CC BY-NC 4.0")]
     found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
