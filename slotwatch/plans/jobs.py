@@ -20,10 +20,13 @@ from slotwatch.operators import lifecycle as L
 from slotwatch.operators import posting as Po
 from slotwatch.operators import prepare as P
 from slotwatch.operators import registry as R
+from slotwatch.operators import supply as Su
 from slotwatch.plans.catalog import raw_snapshots, table
 from slotwatch.plans.workspace import new_work_dir
 from slotwatch.sources import pages as PG
 from slotwatch.sources import writers as W
+from slotwatch.sources.store import latest_version, next_version_dir
+from slotwatch.sources.writers import put_text
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
@@ -92,6 +95,32 @@ def center_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.upsert_registry(spark, registry_dir, centers)
 
 
+def load_center_versions(spark: SparkSession, centers: DataFrame, table_dir: str) -> DataFrame:
+    """Add the centers of some runs to the version table in ``table_dir``.
+
+    The rows of all runs loaded so far are kept beside it, each once, so late runs
+    find their place. A load without new rows leaves the table as it is.
+    """
+    columns = ["center_id", "grab_time", *Su.DETAILS]
+    rows, current = centers.select(*columns).distinct(), latest_version(table_dir)
+    if current is not None:
+        known = spark.read.parquet(f"{current}/runs")
+        rows = rows.exceptAll(known)
+        if rows.isEmpty():
+            return spark.read.parquet(f"{current}/versions")
+        rows = known.unionByName(rows).distinct()
+    target = next_version_dir(table_dir)
+    versions = _save(Su.center_versions(_save(rows, f"{target}/runs")), f"{target}/versions")
+    put_text(f"{target}/_SUCCESS", "")
+    return versions
+
+
+def center_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every center's details over time, one row per version, from a table that
+    the same runs may be loaded into again."""
+    return load_center_versions(spark, table(spark, data_dir, "centers"), new_work_dir(spark, "center-versions"))
+
+
 def write_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores every run of the snapshot table as run files; returns the rows
     written per run."""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwatch.operators import lifecycle as L
 from slotwatch.operators import patterns as Pt
+from slotwatch.operators import posting as Po
 from slotwatch.operators import prepare as P
+from slotwatch.operators import supply as Su
 from slotwatch.plans import catalog
 from slotwatch.plans.catalog import table
 from slotwatch.sources import pages as PG
@@ -65,3 +67,20 @@ def page_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots rebuilt from stored pages, compared with the snapshot table."""
     pages = table(spark, data_dir, "portal_pages")
     return Pt.page_snapshot_audit(pages, P.prepare_schedule(PG.assemble_snapshot(pages)), catalog.schedule(spark, data_dir))
+
+
+def slot_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free short-notice slots posted, given back, booked and passed between runs."""
+    return Su.slot_stock_ledger(*P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE)))
+
+
+def unused_slots_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the short-notice slots still free will probably go unused."""
+    sched, bound = P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE))
+    return Su.unused_slots_forecast(sched, L.final_status_from_schedule(sched, series_grab_bound=bound))
+
+
+def shared_test_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tests of a center share their short-notice slots."""
+    sched, bound = P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE))
+    return Su.shared_test_slots(Po.first_appearance(sched), L.activity_from_schedule(sched, series_grab_bound=bound))
