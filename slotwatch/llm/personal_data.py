@@ -185,7 +185,10 @@ def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Sp
 
 
 def training_texts(docs: DataFrame, most: int = MAX_TRAINING_TEXTS) -> list[str]:
-    """Distinct texts that may hold personal data, ``most`` at most, chosen by hash."""
+    """Distinct texts that may hold personal data, ``most`` at most, chosen by hash.
+
+    Texts of 20,000 characters or more do not serve for training.
+    """
     likely = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{9}")).where(F.char_length("text") < 20000)
     rows = likely.select(F.xxhash64("text").alias("h"), "text").orderBy("h", "text").limit(most)
     return sorted({r["text"] for r in rows.toLocalIterator()})

@@ -118,6 +118,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.005, confide
     cutoffs. Documents without a language form a stratum of their own. Labels
     are quality 0 or 1; others, and ids that are null, are ignored, and an id
     labelled both ways counts as bad. Without labels only base_failed decides.
+
+    ``risk`` bounds the share of good documents that each rule rejects in each
+    stratum; all rules together may reject as many times that share as there are
+    rules.
     """
     spark = docs.sparkSession
     where = new_work_dir(spark, "text-statistics")
