@@ -13,7 +13,6 @@ Each text is handled in its own row by DataFrame expressions alone.
 from __future__ import annotations
 
 import math
-import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def _paired(words: str) -> Column:
 
 
 def _minima(pairs: Column, orders: list[int]) -> Column:
-    """The smallest hash of a window under each order."""
-    reordered = lambda order: F.transform(pairs, lambda h: h.bitwiseXOR(order))
+    """The smallest hash of a window under each order; each order hashes all pairs anew."""
+    reordered = lambda order: F.transform(pairs, lambda h: F.xxhash64(h, order))
     return F.array(*(F.array_min(reordered(F.lit(o))) for o in orders))
 
 
@@ -65,12 +64,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
     shortest = min(len(s) for _, s, _ in known)
     alike = containment * min(shortest, STEP) / (2 * STEP)
-    draw = random.Random(1)
-    orders = [draw.getrandbits(63) for _ in range(math.ceil(math.log(1 - recall) / math.log(1 - alike)))]
+    orders = list(range(math.ceil(math.log(1 - recall) / math.log(1 - alike))))
     # Long notices are looked for by overlapping pieces that fit into a window.
     pieces = [(name, ordered[a : a + STEP]) for name, _, ordered in known for a in range(0, max(1, len(ordered) - STEP // 2), STEP // 2)]
-    signed = [(name, k, min(h ^ o for h in piece)) for name, piece in pieces for k, o in enumerate(orders)]
-    signatures = spark.createDataFrame(sorted(set(signed)), "license string, band int, least long")
+    minima = _minima(F.col("piece"), orders)
+    signatures = spark.createDataFrame(pieces, "license string, piece array<long>").select("license", F.posexplode(minima).alias("band", "least")).distinct()
     shingles = spark.createDataFrame([(n, s) for n, s, _ in known], "license string, notice array<long>")
     every = F.lit(sorted({h for _, s, _ in known for h in s}))
     reach = max(len(o) for _, _, o in known)

@@ -182,6 +182,16 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT"), (4, "CC-BY-NC-4.0")}
 
 
+def test_planted_notices_are_found(spark):
+    """Every notice at random places of random texts; at most one in a thousand may be missed."""
+    draw = random.Random(12)
+    planted = [(name, f"{_text(draw, draw.randrange(40))} {notice} {_text(draw, draw.randrange(40))}") for name, notice in license_scan.NOTICES.items() for _ in range(250)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(planted)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(docs).collect()}
+    missed = [name for k, (name, _) in enumerate(planted) if (k, name) not in found]
+    assert len(missed) <= len(planted) / 1000, Counter(missed)
+
+
 def test_site_lines(spark):
     pages = [(k, f"http://a.example/{k}", f"<p>Menu</p><p>page {k}</p>") for k in range(8)] + [(90, None, None), (91, "http://b.example", "<p>Menu</p>")]
     found = {r["page_id"]: r["text"] for r in site_lines.drop_site_lines(spark.createDataFrame(pages, "page_id long, url string, html string"), 0.5).collect()}
