@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwatch.operators import lifecycle as L
+from slotwatch.operators import outlook as O
 from slotwatch.operators import patterns as Pt
 from slotwatch.operators import posting as Po
 from slotwatch.operators import prepare as P
 from slotwatch.operators import supply as Su
+from slotwatch.operators import waits as Wt
 from slotwatch.plans import catalog
 from slotwatch.plans.catalog import table
 from slotwatch.sources import pages as PG
@@ -84,3 +86,20 @@ def shared_test_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tests of a center share their short-notice slots."""
     sched, bound = P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE))
     return Su.shared_test_slots(Po.first_appearance(sched), L.activity_from_schedule(sched, series_grab_bound=bound))
+
+
+def nearest_alternative_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether patients would be seen sooner at the nearest other center."""
+    waits = Wt.next_free_wait(P.sightings(table(spark, data_dir, SHORT_NOTICE)).rows)
+    return O.nearest_alternative_wait(waits, table(spark, data_dir, "centers"))
+
+
+def wait_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' wait in the last week, forecast a day ahead."""
+    return O.wait_forecast(P.sightings(table(spark, data_dir, SHORT_NOTICE)).rows)
+
+
+def earlier_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a series offered an earlier appointment than at its run before."""
+    waits = Wt.next_free_wait(P.sightings(table(spark, data_dir, SHORT_NOTICE)).rows)
+    return O.earlier_slots(O.with_row_before(waits))
