@@ -1,9 +1,12 @@
 """Find benchmark items inside documents, also when a few words were changed.
 
-Text is compared as words without case or punctuation. An item that may have
-``k`` edits is cut into ``k + 1`` pieces. Each edit spoils one piece at most, so
-every copy holds a piece unchanged. Where a document holds a piece, the words
-around it are checked by exact edit distance; no copy is missed.
+Text is compared as words without case or punctuation. Every window as long as
+an item is embedded by a random walk: at each step the current word is written
+out, and a random bit of that word decides whether the walk moves on. Walks over
+texts a few edits apart fall into step again after an edit, and then write the
+same words at the same steps. Comparing a few sampled steps therefore brings an
+item and its copies together, and new walks repeat that until the wanted recall
+is reached. What comes together is checked by exact edit distance.
 
 Benchmark items are looked for in blocks of bounded size, each sent to all
 tasks. Documents are read in place and never shuffled.
@@ -24,8 +27,13 @@ from slotwatch.llm.words import PUNCTUATION, hash_words, mix, text_buffer, text_
 
 BLOCK_BYTES = 16 << 20
 SEARCH_BYTES = 16 << 20
-#: Words of a piece that are looked up; longer ones go by their first words.
-LONGEST_PIECE = 8
+#: Steps of a walk that are compared, and the most steps from one to the next.
+SAMPLED = 3
+APART = 2
+#: Copies made up for each length to learn how many walks it needs.
+TRIALS = 600
+#: Where learning stops; at 0.2 edits a word, 10 to 30 walks suffice.
+MAX_WALKS = 400
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,58 +64,118 @@ def closest(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def _runs(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of the lengths, with a hash of every run of so many words."""
-    run = np.zeros(len(words), np.uint64)
-    for k in range(min(max(lengths), len(words))):
-        run = mix(run[: len(words) - k] + words[k:])
-        if k + 1 in lengths:
-            yield k + 1, run
-
-
 class ItemIndex:
-    """A block of benchmark items, ready to be looked for in documents."""
+    """A block of benchmark items, ready to be looked for in documents.
 
-    def __init__(self, ids: list, texts: list[str], edits: float):
+    Words are numbered; one number more stands for all words of no item and for
+    the gaps between texts, and another for steps past the end of a window.
+    """
+
+    def __init__(self, ids: list, texts: list[str], edits: float, recall: float):
         hashes, first = _words(pa.array(texts, pa.string()))
         self.edits = edits
-        self.items = [(item, hashes[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True) if b > a]
-        cut = defaultdict(list)
-        at = 0
-        for k, (_, words) in enumerate(self.items):
-            parts = self.allowed(len(words)) + 1
-            for part in range(parts):
-                start, end = len(words) * part // parts, len(words) * (part + 1) // parts
-                cut[min(end - start, LONGEST_PIECE)].append((at + start, k, start))
-            at += len(words)
-        #: By length: hashes of the pieces in order, the item of each, and its place there.
-        self.pieces = {}
-        for length, runs in _runs(hashes, set(cut)) if cut else ():
-            place, item, start = np.array(cut[length]).T
-            order = np.argsort(runs[place], kind="stable")
-            self.pieces[length] = (runs[place][order], item[order], start[order])
+        self.vocabulary, codes = np.unique(hashes, return_inverse=True)
+        self.other, self.end = len(self.vocabulary), len(self.vocabulary) + 1
+        self.seeds = np.concatenate([self.vocabulary, np.arange(2, dtype=np.uint64)])
+        self.items = [(item, hashes[a:b]) for item, a, b in zip(ids, first[:-1], first[1:], strict=True)]
+        sizes = np.diff(first)
+        #: By length: the items of that length, and what each walk writes for them.
+        self.own = {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes[sizes > 0])}
+        self.gap = max([1, *map(self.allowed, self.own)])
+        self.written = {}
+        for n, own in self.own.items():
+            rows = codes[first[own][:, None] + np.arange(n)]
+            self.written[n] = self._learn_walks(rows, recall)
 
     def allowed(self, words: int) -> int:
         """Edits that a copy of an item may have; one word at least must stay."""
         return min(int(self.edits * words), words - 1)
 
+    def _walk(self, codes: np.ndarray, at: np.ndarray, n: int, walk: int, items: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """What a walk over each window codes[at:at+n] writes at the sampled steps.
+
+        Returns the windows' places in ``at`` and their words. With ``items``, the
+        words written for items, windows are dropped as soon as they differ from all.
+        """
+        random = np.random.default_rng([n, walk])
+        sampled = random.integers(0, n) + np.cumsum([0, *random.integers(1, APART + 1, SAMPLED - 1)])
+        now, row, out = at.copy(), np.arange(len(at)), []
+        for step in range(sampled[-1] + 1):
+            if step % 64 == 0:
+                bits = mix(self.seeds + random.integers(1, 1 << 63, dtype=np.uint64))
+            word = codes[now]
+            if step in sampled:
+                wrote = np.where(now >= at[row] + n, self.end, word)
+                if items is not None:
+                    known = np.zeros(self.end + 1, bool)
+                    known[items[:, len(out)]] = True
+                    keep = known[wrote]
+                    now, row, word, wrote, out = now[keep], row[keep], word[keep], wrote[keep], [o[keep] for o in out]
+                out.append(wrote)
+            now += ((bits >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)[word]
+        return row, np.stack(out, 1)
+
+    def _key(self, wrote: np.ndarray) -> np.ndarray:
+        """One number for the words that a walk wrote."""
+        return wrote @ np.int64(self.end + 1) ** np.arange(SAMPLED)
+
+    def _learn_walks(self, rows: np.ndarray, recall: float) -> list[np.ndarray]:
+        """What each walk writes for the items ``rows`` of one length.
+
+        Walks are added until they find the wanted share of made-up copies that
+        have all the edits allowed.
+        """
+        n = rows.shape[1]
+        most, random = self.allowed(n), np.random.default_rng(n)
+        which = np.arange(TRIALS if most else 1) % len(rows)
+        pad = [self.other] * (3 * n + SAMPLED * APART)
+        copies = []
+        for k in which:
+            copy = rows[k].tolist()
+            for place in sorted(random.choice(n, most, replace=False).tolist(), reverse=True):
+                gone, new = ((1, 1), (0, 1), (1, 0))[random.integers(3)]
+                copy[place : place + gone] = [self.other] * new
+            copies.append((copy + pad)[: len(pad)])
+        copies, begin = np.concatenate(copies), np.arange(len(which)) * len(pad)
+        items = np.concatenate([rows, np.full((len(rows), len(pad)), self.other)], 1)
+        out, left = [], np.ones(len(which), bool)
+        while len(out) < MAX_WALKS and left.sum() > (1 - recall) * len(which):
+            written = self._walk(items.ravel(), np.arange(len(rows)) * items.shape[1], n, len(out))[1]
+            left &= (self._walk(copies, begin, n, len(out))[1] != written[which]).any(1)
+            out.append(written)
+        return out
+
     def _meetings(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct (item, row, start) where a piece puts the item's start in the words, in order."""
-        met = [np.zeros((0, 3), np.int64)]
-        for length, runs in _runs(words, set(self.pieces)):
-            keys, item, start = self.pieces[length]
-            near = np.searchsorted(keys, runs)
-            at = np.flatnonzero(keys[np.minimum(near, len(keys) - 1)] == runs)
-            many = np.searchsorted(keys, runs[at], side="right") - near[at]
-            piece = np.repeat(near[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            at = np.repeat(at, many)
-            met.append(np.stack([item[piece], np.searchsorted(first, at, side="right") - 1, at - start[piece]], 1))
+        """Distinct (item, row, start) where a walk brings a window and an item together, in order."""
+        texts = np.arange(len(first) - 1)
+        near = np.minimum(np.searchsorted(self.vocabulary, words), self.other - 1)
+        codes = np.full(len(words) + self.gap * (len(texts) + 1) + 3 * max(self.own) + SAMPLED * APART, self.other)
+        codes[np.arange(len(words)) + self.gap * (np.repeat(texts, np.diff(first)) + 1)] = np.where(self.vocabulary[near] == words, near, self.other)
+        begins = first[:-1] + self.gap * (texts + 1)
+        known, met = np.zeros(len(codes) + 1, np.int32), [np.zeros((0, 3), np.int64)]
+        for n, own in self.own.items():
+            # A window with more foreign words than edits allowed is too far from each item.
+            member = np.zeros(self.end + 1, bool)
+            member[np.searchsorted(self.vocabulary, np.concatenate([self.items[k][1] for k in own]))] = True
+            np.cumsum(member[codes], dtype=np.int32, out=known[1:])
+            last = len(codes) - 2 * max(self.own) - SAMPLED * APART
+            at = np.flatnonzero(known[n : n + last] - known[:last] >= n - self.allowed(n))
+            for walk, written in enumerate(self.written[n] if len(at) else ()):
+                row, wrote = self._walk(codes, at, n, walk, written)
+                keys, asked = self._key(written), self._key(wrote)
+                order = np.argsort(keys, kind="stable")
+                low, high = (np.searchsorted(keys[order], asked, side=side) for side in ("left", "right"))
+                many = high - low
+                item = own[order[np.repeat(high - np.cumsum(many), many) + np.arange(many.sum())]]
+                start = np.repeat(at[row], many)
+                text = np.maximum(np.searchsorted(begins, start + n // 2, side="right") - 1, 0)
+                met.append(np.stack([item, text, start - self.gap * (text + 1)], 1))
         return np.unique(np.concatenate(met), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, object, int]]:
         """(row, item, edits) of every item found in each text."""
         words, first = _words(texts)
-        if not self.pieces or not len(words):
+        if not self.own or not len(words):
             return []
         met = self._meetings(words, first)
         if not len(met):
@@ -129,21 +197,22 @@ class ItemIndex:
         return [(r, item, e) for (r, item), e in best.items()]
 
 
-def _blocks(benchmark: DataFrame, edits: float) -> Iterator[ItemIndex]:
+def _blocks(benchmark: DataFrame, edits: float, recall: float) -> Iterator[ItemIndex]:
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], edits)
+        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], edits, recall)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.995) -> DataFrame:
     """(doc_id, item_id, edits): every benchmark item found in a document.
 
     An item counts as found when at most ``edits`` times its number of words
     must be changed, added or removed; ``edits`` in the result is the fewest
-    over the document. Null or wordless texts and items match nothing; repeated
+    seen. Exact copies are always found; of copies with all edits allowed, about
+    the share ``recall`` of each item length. Null or wordless texts and items match nothing; repeated
     rows are reported as often as they occur.
     """
 
@@ -157,11 +226,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> Dat
         return run
 
     send = docs.sparkSession.sparkContext.broadcast
-    parts = [docs.select("doc_id", "text").mapInArrow(search(send(b)), "doc_id long, item_id long, edits int") for b in _blocks(benchmark, edits)]
+    parts = [docs.select("doc_id", "text").mapInArrow(search(send(b)), "doc_id long, item_id long, edits int") for b in _blocks(benchmark, edits, recall)]
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.995) -> DataFrame:
     """The documents, all columns kept, in which ``find_items`` finds nothing."""
 
     def clean(index):
@@ -173,6 +242,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2)
 
         return run
 
-    for block in _blocks(benchmark, edits):
+    for block in _blocks(benchmark, edits, recall):
         docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
     return docs

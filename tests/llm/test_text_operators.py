@@ -134,6 +134,53 @@ def test_benchmark_copies_with_all_edits_allowed_are_found(spark):
     assert {(k, k) for k in range(len(items))} <= found
 
 
+def _fewest_edits(item, text):
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(item, 1):
+        above, row = row, [k]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+    return min(row)
+
+
+def test_fewest_edits_equal_the_plain_table():
+    draw = random.Random(2)
+    for _ in range(300):
+        item, text = ([draw.randrange(6) for _ in range(draw.randrange(low, 70))] for low in (1, 0))
+        assert decontamination.closest(np.array(item), np.array(text)) == _fewest_edits(item, text)
+
+
+def test_walks_find_copies_of_each_length():
+    draw = random.Random(23)
+    for size in (5, 9, 15, 30, 59):
+        items = [_text(draw, size).split() for _ in range(20)]
+        index = decontamination.ItemIndex(list(range(20)), [" ".join(i) for i in items], 0.2, 0.995)
+        texts = []
+        for k in range(1000):
+            copy = list(items[k % 20])
+            for place in sorted(draw.sample(range(size), size // 5), reverse=True):
+                gone, new = draw.choice([(1, ["new"]), (0, ["new"]), (1, [])])
+                copy[place : place + gone] = new
+            texts.append(" ".join([*draw.choice(items)[:3], *copy, *draw.choice(items)[:3]]))
+        found = {(row, item) for row, item, _ in index.search(pa.array(texts))}
+        assert sum((k, k % 20) in found for k in range(1000)) >= 990
+
+
+def test_search_equals_edit_tables_on_close_texts():
+    draw = random.Random(31)
+    items = [_text(draw, 20).split() for _ in range(8)]
+    texts = []
+    for k in range(240):
+        copy = list(items[k % 8])
+        for _ in range(draw.randrange(9)):
+            copy[draw.randrange(20)] = "new"
+        texts.append(copy)
+    index = decontamination.ItemIndex(list(range(8)), [" ".join(i) for i in items], 0.2, 0.995)
+    found = {(row, item) for row, item, _ in index.search(pa.array([" ".join(t) for t in texts]))}
+    right = {(row, k) for row, t in enumerate(texts) for k, i in enumerate(items) if _fewest_edits(i, t) <= 4}
+    assert found <= right and len(found) >= 0.99 * len(right)
+
+
 def test_patterns_and_valid_values():
     text = "a.b@mail.example.org 10.0.0.256 10.0.0.255 4111 1111 1111 1111 4111111111111112 +44 (20) 7946-0000"
     assert [text[a:b] for a, b, _ in personal_data.pattern_spans(text)] == ["a.b@mail.example.org", "10.0.0.255", "+44 (20) 7946-0000"]
