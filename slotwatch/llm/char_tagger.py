@@ -102,7 +102,7 @@ class CharTagger:
         g["in_b"], g["rec_b"] = _run_backward(x[::-1], back, w["rec_b"], above[::-1, :, hidden : 2 * hidden], len(w["in_b"]))
         return float(total.sum() - right) / batch, {k: v / batch for k, v in g.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, batch: int = 32, rate: float = 0.03) -> float:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 600, batch: int = 32, rate: float = 0.03) -> float:
         """Train on windows x[window, time] with labels y; returns the last pass's mean loss."""
         draw = np.random.default_rng(1)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}

@@ -17,7 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices by which works state their license, by license identifier.
+#: Short notices by which works state their license, by license identifier; names
+#: that end in "text" stand for a license itself, known by a sentence at its start.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
@@ -27,6 +28,11 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0 text": "Terms and conditions for use, reproduction, and distribution",
+    "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "GPL-3.0 text": "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy",
 }
 #: Word pairs from one window start to the next; a window has twice as many.
 STEP = 8

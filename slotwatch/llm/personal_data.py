@@ -1,17 +1,19 @@
 """Find e-mail addresses, IP addresses, payment cards and phone numbers in text.
 
-Patterns find the usual forms. A character tagger, trained on texts in which
-those are marked, adds what the patterns miss: its overlapping windows are
-decoded one by one, and the spans that fit together best over the whole text
-are kept if they hold a valid value.
-
-Each of these kinds holds a digit or an @. Windows without either cannot hold a
-span and are not decoded.
+Patterns find the usual forms. A character tagger adds what they miss, such as
+"name at host dot org" or phone numbers without a plus. It is trained on texts
+with the usual forms marked and with made-up values in unusual forms put in. Its
+overlapping windows are decoded one by one, and the spans that fit together best
+over the whole text are kept if they hold a valid value once spelled as usual.
+
+All of these hold a digit, an @, the word "dot" or an "at" in brackets. Windows
+without any of them cannot hold a span and are not decoded.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from bisect import bisect_right
 from collections import Counter
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from slotwatch.llm.words import text_buffer, text_slices
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
 MAX_TRAINING_TEXTS = 1500
-MAX_TRAINING_WINDOWS = 2000
+MAX_TRAINING_WINDOWS = 4000
 _AT_A_TIME = 2048
 
 Span = tuple[int, int, str]
@@ -42,7 +45,14 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CLASSES = np.full(128, 15, np.int64)
 for _n, _chars in enumerate(("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "@", ".", "-", "+", "(", ")", " ", "\n", "_", "%", "\"'")):
     _CLASSES[[ord(_c) for _c in _chars]] = _n + 1
-N_CLASSES, _PAD, _FOREIGN = 17, 0, 16
+# Letters of "at" and "dot", and brackets, as they stand around spelled-out signs.
+_A, _T, _D, _O, _BRACKET = range(17, 22)
+for _n, _chars in zip(range(17, 22), ("aA", "tT", "dD", "oO", "[]{}<>"), strict=True):
+    _CLASSES[[ord(_c) for _c in _chars]] = _n
+N_CLASSES, _PAD, _FOREIGN = 22, 0, 16
+_LETTERS = np.isin(np.arange(N_CLASSES), [2, 3, _FOREIGN, _A, _T, _D, _O])
+_OPENS = np.isin(np.arange(N_CLASSES), [_CLASSES[ord("(")], _BRACKET])
+_SPELLED = [(re.compile(rf"\s*[\[({{<]\s*(?:{word}|{re.escape(sign)})\s*[\])}}>]\s*|\s+(?:{word}|{re.escape(sign)})\s+", re.IGNORECASE), sign) for word, sign in (("at", "@"), ("dot", "."))]
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -60,6 +70,67 @@ def is_valid(kind: str, value: str) -> bool:
     return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
 
 
+def is_valid_unusual(kind: str, value: str) -> bool:
+    """Whether a text in an unusual form stands for a value of its kind.
+
+    Signs may be spelled out or in brackets. Phone numbers begin with a zero or a
+    bracket and are cut into groups, as other long numbers seldom are.
+    """
+    for spelled, sign in _SPELLED:
+        value = spelled.sub(sign, value)
+    if kind == "phone":
+        return is_valid(kind, value) and re.fullmatch(r"\(?0[0-9]*[ )./-][0-9 ()./-]*[0-9]", value) is not None
+    if kind == "card":
+        return is_valid(kind, value) and re.fullmatch(r"[0-9]+([./_ -]+[0-9]+)*", value) is not None
+    return is_valid(kind, value)
+
+
+def unusual_value(draw: random.Random) -> tuple[str, str | None]:
+    """A made-up value in a form that the patterns miss, and its kind; or a number that is none of these (None)."""
+    name = lambda: "".join(draw.choice("abcdefghijklmnoprstuvwz") for _ in range(draw.randrange(3, 10)))
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    kind = draw.choice([*KINDS, "email", "phone", None, None, None])
+    if kind == "email":
+        at, dot = draw.choice([(" at ", " dot "), (" AT ", " DOT "), ("[at]", "[dot]"), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" (at) ", "."), ("[at]", "."), (" at ", ".")])
+        if at == " at " and dot == ".":
+            at = draw.choice([" @ ", "(@)"])
+        local = name() + draw.choice(["", digits(2), dot + name()])
+        return f"{local}{at}{name()}{dot}{draw.choice(['org', 'com', 'net', 'example', 'co' + dot + 'uk'])}", kind
+    if kind == "ip":
+        return draw.choice(["[.]", "(.)", "[dot]", " dot "]).join(str(draw.randrange(256)) for _ in range(4)), kind
+    if kind == "card":
+        body = [int(c) for c in draw.choice("3456") + digits(14)]
+        total = sum(d if k % 2 else (2 * d - 9 if d > 4 else 2 * d) for k, d in enumerate(body))
+        text = "".join(map(str, [*body, -total % 10]))
+        return draw.choice([".", "/", "_", "  ", " - "]).join(text[k : k + 4] for k in range(0, 16, 4)), kind
+    if kind == "phone":
+        sep = draw.choice([" ", "-", ".", "/"])
+        area = "0" + digits(draw.randrange(2, 5))
+        return draw.choice([area + sep, f"({area}) "]) + draw.choice([digits(6), digits(3) + sep + digits(4), digits(3) + sep + digits(3)]), kind
+    return draw.choice([
+        f"{draw.randrange(1900, 2100)}-{draw.randrange(10, 13)}-{draw.randrange(10, 29)} {draw.randrange(10, 24)}:{digits(2)}", digits(draw.randrange(1, 16)),
+        f"{draw.randrange(1, 999)},{digits(3)},{digits(3)}", f"{digits(1)}.{digits(2)}.{digits(1)}", f"0.{digits(8)}", f"{digits(3)}-{digits(2)}", f"at {digits(2)} dot {name()}",
+        f"{name()} at the dot", f"{name()} dot {name()}", f"{draw.randrange(1, 9)}{digits(3)} {digits(4)} {digits(3)}",
+    ]), None
+
+
+def with_unusual_values(texts: list[str], seed: int = 0, around: int = 120) -> tuple[list[str], list[list[Span]]]:
+    """A piece of each text with an ``unusual_value`` put in between two words, and its spans."""
+    draw = random.Random(seed)
+    pieces, spans = [], []
+    for text in texts:
+        at = text.find(" ", draw.randrange(len(text) + 1)) + 1 or len(text)
+        before, after = text[max(0, at - around) : at], text[at : at + around]
+        value, kind = unusual_value(draw)
+        before = before if not before or before[-1].isspace() else before + " "
+        after = draw.choice([" ", ", ", ". ", "\n"]) + after
+        own = [] if kind is None else [(len(before), len(before) + len(value), kind)]
+        shifted = [(a + len(before) + len(value), b + len(before) + len(value), k) for a, b, k in pattern_spans(after)]
+        pieces.append(before + value + after)
+        spans.append(pattern_spans(before) + own + shifted)
+    return pieces, spans
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(start, end, kind) of the usual forms, by start and then kind."""
     found: list[Span] = []
@@ -84,11 +155,14 @@ def _classes(text: str) -> np.ndarray:
 
 
 def _windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and classes of the overlapping windows that hold a digit or an @."""
+    """Start and classes of the overlapping windows that hold a digit, an @, "dot" or an "at" in brackets."""
     count = max(1, -(-(len(classes) - WINDOW) // STRIDE) + 1)
     padded = np.full((count - 1) * STRIDE + WINDOW, _PAD)
     padded[: len(classes)] = classes
-    asked = np.flatnonzero((padded == 1) | (padded == 4)) // STRIDE
+    sign = np.zeros(len(padded), bool)
+    dot = (padded[1:-3] == _D) & (padded[2:-2] == _O) & (padded[3:-1] == _T) & ~_LETTERS[padded[:-4]] & ~_LETTERS[padded[4:]]
+    sign[1:-3] = dot | _OPENS[padded[:-4]] & (padded[1:-3] == _A) & (padded[2:-2] == _T) & ~_LETTERS[padded[3:-1]]
+    asked = np.flatnonzero((padded == 1) | (padded == 4) | sign) // STRIDE
     near = np.unique(np.concatenate([asked, asked - 1]))
     near = near[(near >= 0) & (near < count)]
     return near * STRIDE, padded[near[:, None] * STRIDE + np.arange(WINDOW)]
@@ -172,6 +246,16 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
     return [reconcile(v) for v in votes]
 
 
+def _whole_words(text: str, span: Span) -> Span:
+    """The span, drawn out to the ends of the words that it cuts."""
+    start, end, kind = span
+    while start and text[start - 1].isalnum() and text[start].isalnum():
+        start -= 1
+    while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, end, kind
+
+
 def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """Pattern spans of each text, and those together with valid new ones."""
     out = []
@@ -179,7 +263,9 @@ def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Sp
     for text, more in zip(texts, tagged, strict=True):
         base = pattern_spans(text)
         covered = _labels(base, len(text)) > 0
-        new = [s for s in more if not covered[s[0] : s[1]].any() and is_valid(s[2], text[s[0] : s[1]])]
+        more = sorted({_whole_words(text, s) for s in more})
+        more = [s for k, s in enumerate(more) if not k or more[k - 1][1] <= s[0]]
+        new = [s for s in more if not covered[s[0] : s[1]].any() and is_valid_unusual(s[2], text[s[0] : s[1]])]
         out.append((base, sorted([*base, *new], key=lambda s: (s[0], KINDS.index(s[2]), s[1]))))
     return out
 
@@ -211,7 +297,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None) -> DataFrame:
         for batch in text_slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
             seen = np.searchsorted(np.flatnonzero(marks[data]), offsets)
-            rows = np.flatnonzero(np.diff(seen))
+            spelled = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"dot[^a-z]|[\[({<]at[^a-z]", ignore_case=True), False)
+            rows = np.flatnonzero((np.diff(seen) > 0) | spelled.to_numpy(zero_copy_only=False))
             spans: list[tuple[list[Span], list[Span]]] = [([], [])] * batch.num_rows
             for row, own in zip(rows, all_spans(batch.column("text").take(pa.array(rows)).to_pylist(), sent.value), strict=True):
                 spans[row] = own

@@ -22,10 +22,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document; the tagger learns from what the patterns mark."""
+    """Personal data in every document; the tagger learns from what the patterns mark and from made-up values."""
     docs = _table(spark, data_dir, "documents")
     texts = personal_data.training_texts(docs)
-    tagger = personal_data.learn_tagger(texts, [personal_data.pattern_spans(t) for t in texts])
+    made, spans = personal_data.with_unusual_values(texts * 2)
+    tagger = personal_data.learn_tagger(texts + made, [personal_data.pattern_spans(t) for t in texts] + spans)
     return personal_data.find_personal_data(docs, tagger)
 
 

@@ -187,6 +187,21 @@ def test_patterns_and_valid_values():
     assert personal_data.is_valid("card", "4111 1111 1111 1111") and not personal_data.is_valid("card", "4111111111111112")
 
 
+def test_tagger_adds_unusual_forms():
+    """Values and texts are made up; those scored are not among those learned from."""
+    draw = random.Random(8)
+    texts = [_text(draw, draw.randrange(5, 60)) for _ in range(2600)]
+    learned, spans = personal_data.with_unusual_values(texts[:2000])
+    tagger = personal_data.learn_tagger(learned, spans)
+    fresh, right = personal_data.with_unusual_values(texts[2000:], seed=1)
+    found = right_ones = wanted = 0
+    for text, own, (base, every) in zip(fresh, right, personal_data.all_spans(fresh, tagger), strict=True):
+        assert set(base) <= set(every) and base == personal_data.pattern_spans(text)
+        added = set(every) - set(base)
+        found, right_ones, wanted = found + len(added), right_ones + len(added & set(own)), wanted + len(set(own) - set(base))
+    assert right_ones >= 0.95 * found and right_ones >= 0.6 * wanted
+
+
 def test_tagger_learns_spans(spark):
     draw = random.Random(3)
     mail = lambda: f"{draw.choice('abc')}{draw.randrange(99)}@mail{draw.randrange(9)}.example.com"
@@ -229,6 +244,13 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT"), (4, "CC-BY-NC-4.0")}
 
 
+def test_license_texts_are_told_from_notices(spark):
+    mit = "Copyright 2020 A. Nobody\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, mit), (2, bsd), (3, "a copy free of charge")], "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT text"), (2, "BSD text")}
+
+
 def test_planted_notices_are_found(spark):
     """Every notice at random places of random texts; at most one in a thousand may be missed."""
     draw = random.Random(12)
