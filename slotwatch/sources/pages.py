@@ -209,13 +209,17 @@ def assemble_parsed(centers: DataFrame, tiles: DataFrame, slots: DataFrame, base
     """Raw snapshot rows from parsed pages: each listed center's page (its
     booking URL at the same grab), each tile's slot page (base URL plus the
     tile link at the same grab), and the times listed there. A missing or
-    failed page drops what lies beneath it; pages stored twice add nothing."""
+    failed page drops what lies beneath it; pages stored twice add nothing.
+
+    Parsed tables repeat few values, so their files are tiny for their rows. The
+    joins shuffle by choice: judged by file size, Spark would collect the listed
+    times on the driver to broadcast them."""
     c = centers.select("grab", "age_group", F.col("id").alias("center_id"), F.col("appointments_url").alias("url"))
     t = tiles.select(
         "grab", "url", F.col("test").alias("test_type"), F.concat(F.lit(base_url), F.col("href")).alias("slots_url")
     )
     s = slots.select("grab", F.col("url").alias("slots_url"), "appointment_time")
-    joined = c.join(t, ["grab", "url"]).join(s, ["grab", "slots_url"])
+    joined = c.join(t.hint("merge"), ["grab", "url"]).join(s.hint("merge"), ["grab", "slots_url"])
     return joined.select(
         "appointment_time", "age_group", "center_id", "test_type",
         minute_text("grab").alias("grab_time"),

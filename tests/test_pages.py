@@ -86,3 +86,9 @@ def test_pages_job_writes_runs_once(spark, scratch_dir):
     assert sorted(c.center_id for c in centers) == [11, 12]
     with pytest.raises(FileExistsError):
         pages_to_snapshot_files(spark, _pages(spark), os.path.join(scratch_dir, "b"), runs)
+
+
+def test_parsed_pages_are_joined_without_a_broadcast(spark):
+    # By the size of their files, parsed tables of millions of rows look small.
+    plan = PG.assemble_snapshot(_pages(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 2
