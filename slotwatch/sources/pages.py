@@ -20,6 +20,8 @@ from slotwatch.functions.time import minute_text
 from slotwatch.sources.html_tree import parse
 
 BASE_URL = "https://booking.example.net/"
+# Pages whose parsed rows a task holds at once.
+PAGES_AT_ONCE = 64
 
 _LISTING_RAW = (
     "page_id long, position int, grab timestamp_ntz, age_group string, name string, web string, "
@@ -136,9 +138,12 @@ def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
 
 
 def _mapper(row_fn, columns: list[str]):
+    """Parses a few pages at a time: a page may list thousands of times, so only
+    the rows of those pages are held at once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield _frame(row_fn(pdf), columns)
+            for start in range(0, len(pdf), PAGES_AT_ONCE):
+                yield _frame(row_fn(pdf.iloc[start:start + PAGES_AT_ONCE]), columns)
     return run
 
 

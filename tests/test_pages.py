@@ -92,3 +92,14 @@ def test_parsed_pages_are_joined_without_a_broadcast(spark):
     # By the size of their files, parsed tables of millions of rows look small.
     plan = PG.assemble_snapshot(_pages(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 2
+
+
+def test_pages_are_parsed_a_few_at_a_time(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(PG, "PAGES_AT_ONCE", 2)
+    pages = pd.DataFrame({"page_id": range(5), "grab": [G] * 5, "url": ["u"] * 5, "html": [SLOTS] * 5})
+    columns = PG._columns(PG._SLOTS_RAW)
+    parts = list(PG._mapper(PG._slot_rows, columns)(iter([pages])))
+    assert [len(p) for p in parts] == [6, 6, 3]
+    assert [p for part in parts for p in part["page_id"]] == [k for k in range(5) for _ in range(3)]
