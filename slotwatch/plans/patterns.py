@@ -14,6 +14,7 @@ from slotwatch.operators import supply as Su
 from slotwatch.operators import waits as Wt
 from slotwatch.plans import catalog
 from slotwatch.plans.catalog import table
+from slotwatch.plans.workspace import checkpoint_root
 from slotwatch.sources import pages as PG
 
 # Snapshots of slots near their time, whose bookings can be watched to the end.
@@ -68,7 +69,10 @@ def booking_speed_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots rebuilt from stored pages, compared with the snapshot table."""
     pages = table(spark, data_dir, "portal_pages")
-    return Pt.page_snapshot_audit(pages, P.prepare_schedule(PG.assemble_snapshot(pages)), catalog.schedule(spark, data_dir))
+    checkpoint_root(spark)
+    # Preparing reads its input more than once; the pages are parsed only once.
+    rebuilt = PG.assemble_snapshot(pages).checkpoint()
+    return Pt.page_snapshot_audit(pages, P.prepare_schedule(rebuilt), catalog.schedule(spark, data_dir))
 
 
 def slot_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
