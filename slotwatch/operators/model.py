@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slotwatch.functions import time as T
 from slotwatch.keys import BOOKED, DEFAULT_TZ, SLOT
 from slotwatch.operators.waits import haversine_km, latest_coordinates
+from slotwatch.plans.workspace import checkpoint_root
 
 CATEGORICAL = ["id_text", "test", "age_group"]
 NUMERIC = ["lead_hours", "local_hour", "weekday", "distance_km", "has_location"]
@@ -82,8 +83,9 @@ def booking_outcome_predictions(features: DataFrame, test_share: float = 0.25) -
     """Fit on the training slots and score the held-out ones: each held-out
     slot with its label, predicted class and predicted booking probability.
     With no training rows or a single class, the majority class is
-    predicted."""
-    train, test = split_by_slot(features, test_share)
+    predicted. Fitting reads the features many times, so they are stored first."""
+    checkpoint_root(features.sparkSession)
+    train, test = split_by_slot(features.checkpoint(), test_share)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("p")).first()
     cols = [*SLOT, "label"]
     if stats["n"] == 0 or stats["p"] in (0.0, 1.0):
