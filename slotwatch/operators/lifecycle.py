@@ -85,14 +85,12 @@ def _restrict(schedule: DataFrame, cutoff: Column | None) -> DataFrame:
 
 
 def _slots_with_series_grabs(schedule: DataFrame, cutoff: Column | None, bound: int | None = None) -> DataFrame:
-    """Per slot: the grabs it was seen at, its first and last sighting up to
-    its time, joined with the sorted grabs of its series."""
+    """Per slot: its last sighting up to its time, joined with the sorted grabs
+    of its series."""
     slots = (
         _restrict(schedule, cutoff)
         .groupBy(*SLOT)
         .agg(
-            F.collect_list("grab").alias("seen"),
-            F.min("grab").alias("first_seen"),
             F.max(F.when(F.col("grab") <= F.col("appointment"), F.col("grab"))).alias("last_seen"),
         )
     )
@@ -102,13 +100,8 @@ def _slots_with_series_grabs(schedule: DataFrame, cutoff: Column | None, bound:
     )
 
 
-def _grabs_up_to_slot(since_first_seen: bool = False) -> Column:
-    """The series grabs at or before the slot time (sorted), optionally only
-    from the slot's first sighting on."""
-    if since_first_seen:
-        return F.filter(
-            "grabs", lambda g: (g <= F.col("appointment")) & (g >= F.col("first_seen"))
-        )
+def _grabs_up_to_slot() -> Column:
+    """The series grabs at or before the slot time (sorted)."""
     return F.filter("grabs", lambda g: g <= F.col("appointment"))
 
 
@@ -130,6 +123,21 @@ def number_runs(schedule: DataFrame, runs: DataFrame | None = None) -> DataFrame
     return numbered.select("grab", "run", word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mask")).checkpoint()
 
 
+def sightings_by_slot(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Each (id, test, appointment, grab) of the valid rows once, those of a slot
+    together, so that windows per slot need no further shuffle.
+
+    The rows cross the shuffle as bits, up to 64 runs of a slot in one number.
+    ``runs`` is as in ``history``.
+    """
+    numbered = number_runs(rows, runs).select("grab", "word", "mask")
+    words = rows.select(*SLOT, "grab").join(F.broadcast(numbered), "grab").groupBy(*SLOT, "word").agg(F.bit_or("mask").alias("bits"))
+    # Words grow back into rows, so the session's shuffle partitions are all used.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seen = words.repartition(width, *SLOT).join(F.broadcast(numbered), "word")
+    return seen.filter(F.col("bits").bitwiseAND(F.col("mask")) != 0).select(*SLOT, "grab")
+
+
 def _slot_bits(
     schedule: DataFrame, runs: DataFrame, past_only: bool, as_of: Column | str | None
 ) -> DataFrame:
@@ -378,19 +386,27 @@ def first_action(activity_df: DataFrame) -> DataFrame:
     )
 
 
-def first_bookings(schedule: DataFrame, series_grab_bound: int | None = None) -> DataFrame:
+def first_bookings(schedule: DataFrame, series_grab_bound: int | None = None, grabs: DataFrame | None = None) -> DataFrame:
     """Per slot listed by its time: ``posted``, its first sighting; ``booked``,
     the first run of its series after that which misses it (null if none up to
     the slot time); ``last_grab``, the last run up to the slot time; and
-    ``series_start``, the first run of the series."""
+    ``series_start``, the first run of the series. ``grabs`` gives the
+    (id, test, grab) table of the series if it is known already."""
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
-    slots = _slots_with_series_grabs(schedule, None, series_grab_bound).filter("first_seen <= appointment")
-    up_to = _grabs_up_to_slot(since_first_seen=True)
+    grabs = series_grabs(schedule) if grabs is None else grabs
+    seen = join_lookup(schedule.select(*SLOT, "grab"), _neighbours(grabs), [*SERIES, "grab"], known_rows=series_grab_bound)
+    next_seen = F.lead("grab").over(Window.partitionBy(*SLOT).orderBy("grab"))
+    # The first run that misses a slot follows one that lists it.
+    missed = (F.col("next_grab") <= F.col("appointment")) & ~F.col("_next_seen").eqNullSafe(F.col("next_grab"))
+    slots = seen.withColumn("_next_seen", next_seen).groupBy(*SLOT).agg(
+        F.min("grab").alias("posted"), F.min(F.when(missed, F.col("next_grab"))).alias("booked")
+    ).filter("posted <= appointment")
+    slots = join_lookup(slots, _series_grab_arrays(grabs), SERIES, size_rows=grabs, salt_by="appointment", known_rows=series_grab_bound)
     return slots.select(
         *SLOT,
-        F.col("first_seen").alias("posted"),
-        F.array_min(F.array_except(up_to, "seen")).alias("booked"),
-        F.array_max(up_to).alias("last_grab"),
+        "posted",
+        "booked",
+        F.element_at(_grabs_up_to_slot(), -1).alias("last_grab"),
         F.get("grabs", F.lit(0)).alias("series_start"),
     )
 

@@ -20,11 +20,14 @@ from slotwatch.operators.waits import haversine_km, latest_coordinates
 SPEED_FEATURES = ("distance_km", "tests", "slots", "mean_open_window")
 
 
-def availability_intervals(schedule: DataFrame, series_grab_bound: int | None = None) -> DataFrame:
+def availability_intervals(
+    schedule: DataFrame, series_grab_bound: int | None = None, grabs: DataFrame | None = None
+) -> DataFrame:
     """The schedule without loss as stretches of consecutive runs of a series
-    that all list a slot; ``gone_grab`` is the first run after the stretch."""
+    that all list a slot; ``gone_grab`` is the first run after the stretch.
+    ``grabs`` is as in ``first_bookings``."""
     by_series = Window.partitionBy(*SERIES).orderBy("grab")
-    runs = series_grabs(schedule).select(
+    runs = (series_grabs(schedule) if grabs is None else grabs).select(
         *SERIES, "grab", F.row_number().over(by_series).alias("_n"), F.lead("grab").over(by_series).alias("_next")
     )
     seen = join_lookup(schedule.select(*SLOT, "grab"), runs, [*SERIES, "grab"], known_rows=series_grab_bound)

@@ -21,6 +21,13 @@ from slotwatch.sources import pages as PG
 SHORT_NOTICE = "short_notice_slots"
 
 
+def _by_slot(spark: SparkSession, data_dir: str, name: str = "free_slots") -> tuple[DataFrame, int | None, DataFrame]:
+    """The sightings of a snapshot table, each once and by slot, the bound on its
+    (series, grab) pairs, and these pairs, found where the rows are read."""
+    seen = P.sightings(table(spark, data_dir, name))
+    return L.sightings_by_slot(seen.rows, seen.runs), seen.series_grab_bound, L.series_grabs(seen.rows)
+
+
 def availability_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of runs during which each slot was free."""
     return Pt.availability_intervals(*catalog.bounded_schedule(spark, data_dir))
@@ -39,9 +46,9 @@ def series_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_booking_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """When patients book and cancel, by local weekday and hour."""
-    sched, bound = catalog.bounded_schedule(spark, data_dir)
-    changes = L.activity_from_schedule(sched, past_only=False, since_first_seen=True, series_grab_bound=bound)
-    return Pt.weekly_booking_pattern(sched, changes)
+    seen, bound, grabs = _by_slot(spark, data_dir)
+    changes = L.activity_from_schedule(seen, past_only=False, since_first_seen=True, series_grab_bound=bound, grabs=grabs)
+    return Pt.weekly_booking_pattern(grabs, changes)
 
 
 def collection_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

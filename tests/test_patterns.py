@@ -55,3 +55,16 @@ def test_audit_tells_which_side_lists_a_slot(spark):
     row = lambda hour, grab="08:00": (1, "Blood Test", f"{DAY} {hour}:00", f"{DAY} {grab}")
     rebuilt, table = schedule(spark, [row(10), row(11)]), schedule(spark, [row(11), row(12), row(13), row(13, "09:00")])
     assert spark_rows(Pt.page_snapshot_audit(pages, rebuilt, table)) == {(ts(f"{DAY} 08:00"), 1, "Blood Test", 1, 1, 2): 1}
+
+
+def test_sightings_by_slot_are_whole_and_need_no_further_shuffle(spark):
+    # 200 runs, more than a word of bits holds; repeated rows, and a slot seen now and then.
+    rows = spark.range(800).selectExpr(
+        "id % 2 AS id", "concat('A', id % 2) AS test", "TIMESTAMP_NTZ'2019-04-01 09:00:00' + make_dt_interval(id % 2) AS appointment",
+        "TIMESTAMP_NTZ'2019-03-20 00:00:00' + make_dt_interval(0, id % 200) AS grab",
+    ).filter("id = 0 OR hour(grab) % 5 = 0")
+    seen = L.sightings_by_slot(rows)
+    assert sorted(map(tuple, seen.collect())) == sorted(map(tuple, rows.distinct().collect()))
+    in_order = seen.selectExpr("*", "lead(grab) OVER (PARTITION BY id, test, appointment ORDER BY grab) AS next")
+    above, below = in_order._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)
+    assert "Exchange" not in above and "Exchange" in below
