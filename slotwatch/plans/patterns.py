@@ -30,7 +30,7 @@ def _by_slot(spark: SparkSession, data_dir: str, name: str = "free_slots") -> tu
 
 def availability_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of runs during which each slot was free."""
-    return Pt.availability_intervals(*catalog.bounded_schedule(spark, data_dir))
+    return Pt.availability_intervals(*_by_slot(spark, data_dir))
 
 
 def booking_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
