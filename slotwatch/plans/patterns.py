@@ -64,7 +64,7 @@ def posting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_speed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each center's new slots get booked, quickest first."""
-    slots = L.first_bookings(*catalog.bounded_schedule(spark, data_dir))
+    slots = L.first_bookings(*_by_slot(spark, data_dir))
     return Pt.booking_speed(slots, table(spark, data_dir, "centers"))
 
 
