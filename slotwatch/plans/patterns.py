@@ -35,8 +35,9 @@ def availability_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of how far ahead short-notice slots get booked."""
-    sched, bound = P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE))
-    return Pt.booking_lead_quantiles(L.activity_from_schedule(sched, series_grab_bound=bound))
+    seen, bound, grabs = _by_slot(spark, data_dir, SHORT_NOTICE)
+    changes = L.activity_from_schedule(seen, as_of=P.last_grab(grabs), series_grab_bound=bound, grabs=grabs)
+    return Pt.booking_lead_quantiles(changes)
 
 
 def series_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
