@@ -19,16 +19,19 @@ from slotwatch.operators.prepare import last_grab
 ENTRIES = ("opening", "posted", "returned", "booked", "passed", "closing")
 
 
-def slot_stock_ledger(schedule: DataFrame, series_grab_bound: int | None = None) -> DataFrame:
+def slot_stock_ledger(
+    schedule: DataFrame, series_grab_bound: int | None = None, grabs: DataFrame | None = None
+) -> DataFrame:
     """Per series and run but its first: the stock of free slots at the run
     before and at this one, and what changed it in between.
 
     A slot not over yet is in stock when it is listed. A slot that comes in was
     ``posted`` if no earlier run listed it, else ``returned``. One that goes out
     has ``passed`` if its time came, else it was ``booked``. So opening + posted +
-    returned - booked - passed = closing.
+    returned - booked - passed = closing. ``grabs`` gives the (id, test, grab) table
+    of the series if it is known already.
     """
-    runs = grab_neighbours(schedule)
+    runs = grab_neighbours(schedule if grabs is None else grabs)
     stock = schedule.filter("appointment >= grab").select(*SLOT, "grab")
     seen = join_lookup(stock, runs, [*SERIES, "grab"], known_rows=series_grab_bound)
     by_slot = Window.partitionBy(*SLOT).orderBy("grab")

@@ -85,7 +85,7 @@ def page_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free short-notice slots posted, given back, booked and passed between runs."""
-    return Su.slot_stock_ledger(*P.prepare_schedule_bounded(table(spark, data_dir, SHORT_NOTICE)))
+    return Su.slot_stock_ledger(*_by_slot(spark, data_dir, SHORT_NOTICE))
 
 
 def unused_slots_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
