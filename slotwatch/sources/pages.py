@@ -216,19 +216,23 @@ def assemble_parsed(centers: DataFrame, tiles: DataFrame, slots: DataFrame, base
     tile link at the same grab), and the times listed there. A missing or
     failed page drops what lies beneath it; pages stored twice add nothing.
 
-    Parsed tables repeat few values, so their files are tiny for their rows. The
-    joins shuffle by choice: judged by file size, Spark would collect the listed
-    times on the driver to broadcast them."""
+    The times of a page stay together until its links are known, and those of a
+    center's test at a run are made distinct as one array, so listed times are
+    never shuffled one by one. Parsed tables repeat few values, so their files are
+    tiny for their rows. The joins shuffle by choice: judged by file size, Spark
+    would collect the listed times on the driver to broadcast them."""
     c = centers.select("grab", "age_group", F.col("id").alias("center_id"), F.col("appointments_url").alias("url"))
     t = tiles.select(
         "grab", "url", F.col("test").alias("test_type"), F.concat(F.lit(base_url), F.col("href")).alias("slots_url")
     )
-    s = slots.select("grab", F.col("url").alias("slots_url"), "appointment_time")
+    # Collected as structs, since a missing time would be left out of a plain set.
+    times = F.collect_set(F.struct("appointment_time")).getField("appointment_time")
+    s = slots.groupBy("grab", F.col("url").alias("slots_url")).agg(times.alias("times"))
     joined = c.join(t.hint("merge"), ["grab", "url"]).join(s.hint("merge"), ["grab", "slots_url"])
-    return joined.select(
-        "appointment_time", "age_group", "center_id", "test_type",
-        minute_text("grab").alias("grab_time"),
-    ).distinct()
+    listings = joined.groupBy("age_group", "center_id", "test_type", minute_text("grab").alias("grab_time")).agg(
+        F.array_distinct(F.flatten(F.collect_list("times"))).alias("times")
+    )
+    return listings.select(F.explode("times").alias("appointment_time"), "age_group", "center_id", "test_type", "grab_time")
 
 
 def assemble_snapshot(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:

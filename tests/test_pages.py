@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from slotwatch.sources import pages as PG
 
 PAGES_DDL = "page_id bigint, grab timestamp_ntz, kind string, age_group string, url string, status int, html string"
@@ -103,3 +105,13 @@ def test_pages_are_parsed_a_few_at_a_time(monkeypatch):
     parts = list(PG._mapper(PG._slot_rows, columns)(iter([pages])))
     assert [len(p) for p in parts] == [6, 6, 3]
     assert [p for part in parts for p in part["page_id"]] == [k for k in range(5) for _ in range(3)]
+
+
+def test_listed_times_are_not_shuffled_one_by_one(spark):
+    # A made-up slot without a time keeps its row, and a page stored twice adds none.
+    odd = SLOTS.replace('data-time="14:45"', "")
+    pages = _pages(spark).withColumn("html", F.when(F.col("kind") == "slots", F.replace("html", F.lit(SLOTS), F.lit(odd))).otherwise(F.col("html")))
+    snapshot = PG.assemble_snapshot(pages)
+    assert sorted((r.appointment_time or "" for r in snapshot.collect())) == ["", "2019-04-11 10:15", "2019-04-11 10:30"]
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(appointment_time" not in plan
