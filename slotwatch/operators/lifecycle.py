@@ -47,16 +47,18 @@ def series_grabs(schedule: DataFrame) -> DataFrame:
     return schedule.select(*SERIES, "grab").distinct()
 
 
-def grab_neighbours(schedule: DataFrame) -> DataFrame:
-    """Each series grab with the previous and next grab of the same series."""
-    return _neighbours(series_grabs(schedule))
+def stored_series_grabs(schedule: DataFrame) -> DataFrame:
+    """``series_grabs``, stored, for results that read them more than once."""
+    checkpoint_root(schedule.sparkSession)
+    return series_grabs(schedule).checkpoint()
 
 
-def _neighbours(grabs: DataFrame) -> DataFrame:
-    """The window is partitioned by series over the small grab table, so a
-    partition holds at most one row per run."""
+def grab_neighbours(schedule: DataFrame) -> DataFrame:
+    """Each series grab with the previous and next grab of the same series. The
+    window is partitioned by series over the small grab table, so a partition
+    holds at most one row per run."""
     w = Window.partitionBy(*SERIES).orderBy("grab")
-    return grabs.select(
+    return series_grabs(schedule).select(
         *SERIES,
         "grab",
         F.lag("grab").over(w).alias("prev_grab"),
@@ -64,6 +66,36 @@ def _neighbours(grabs: DataFrame) -> DataFrame:
     )
 
 
+def with_neighbours(rows: DataFrame, grabs: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """``rows`` (id, test, grab and more) with the previous and next run of their
+    series, ``prev_grab`` and ``next_grab``, null if there is none.
+
+    ``grabs`` is the stored (id, test, grab) table of the series, ``known_rows`` a
+    bound on its rows. The lookup holds 64 runs of a series in one row, as bits, so
+    it can be broadcast where a table with a row per run could not, and ``rows``
+    keep their partitioning.
+    """
+    runs = number_runs(grabs)
+    by_word = Window.partitionBy(*SERIES).orderBy("word")
+    words = grabs.join(F.broadcast(runs), "grab").groupBy(*SERIES, "word").agg(
+        F.bit_or("mask").alias("_listed"), F.min("grab").alias("first"), F.max("grab").alias("last")
+    ).select(*SERIES, "word", "_listed", F.lag("last").over(by_word).alias("_before"), F.lead("first").over(by_word).alias("_after"))
+    numbered = rows.join(F.broadcast(runs.select("grab", "run", "word")), "grab")
+    found = join_lookup(numbered, words, [*SERIES, "word"], known_rows=known_rows)
+    # What is left of the word on either side of the row's own bit.
+    bit, one = F.col("run").bitwiseAND(63), F.lit(1)
+    later = F.call_function("shiftrightunsigned", F.call_function("shiftrightunsigned", F.col("_listed"), bit), one)
+    earlier = F.call_function("shiftleft", F.call_function("shiftleft", F.col("_listed"), 63 - bit), one)
+    trailing_zeros = F.bit_count(F.bitwise_not(later).bitwiseAND(later - 1))
+    leading_zeros = 64 - F.length(F.bin(earlier))
+    times = runs.agg(F.sort_array(F.collect_list("grab"))).scalar()
+    return found.select(
+        *rows.columns,
+        F.when(earlier == 0, F.col("_before")).otherwise(F.get(times, F.col("run") - 1 - leading_zeros)).alias("prev_grab"),
+        F.when(later == 0, F.col("_after")).otherwise(F.get(times, F.col("run") + 1 + trailing_zeros)).alias("next_grab"),
+    )
+
+
 def _series_grab_arrays(grabs: DataFrame) -> DataFrame:
     """One row per series with its grabs as a sorted array (at most one
     element per run)."""
@@ -309,15 +341,15 @@ def activity_from_schedule(
     their slots.
     """
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
-    cutoff = _cutoff(schedule, past_only, as_of)
+    runs = stored_series_grabs(schedule) if grabs is None else grabs
+    cutoff = _cutoff(runs if grabs is None else schedule, past_only, as_of)
     sightings = (
         _restrict(schedule, cutoff)
         .filter(F.col("grab") <= F.col("appointment"))
         .select(*SLOT, "grab")
         .distinct()
     )
-    neighbours = grab_neighbours(schedule) if grabs is None else _neighbours(grabs)
-    s = join_lookup(sightings, neighbours, SERIES + ["grab"], known_rows=series_grab_bound)
+    s = with_neighbours(sightings, runs, series_grab_bound)
     w = Window.partitionBy(*SLOT).orderBy("grab")
     s = s.withColumn("prev_seen", F.lag("grab").over(w)).withColumn("next_seen", F.lead("grab").over(w))
 
@@ -389,26 +421,21 @@ def first_action(activity_df: DataFrame) -> DataFrame:
 def first_bookings(schedule: DataFrame, series_grab_bound: int | None = None, grabs: DataFrame | None = None) -> DataFrame:
     """Per slot listed by its time: ``posted``, its first sighting; ``booked``,
     the first run of its series after that which misses it (null if none up to
-    the slot time); ``last_grab``, the last run up to the slot time; and
-    ``series_start``, the first run of the series. ``grabs`` gives the
-    (id, test, grab) table of the series if it is known already."""
+    the slot time); ``last_seen``, the last run up to the slot time that lists it;
+    and ``at_start``, whether the first run of the series lists it already.
+    ``grabs`` gives the stored (id, test, grab) table of the series if it is known."""
     require_columns(schedule, SCHEDULE_COLUMNS, "schedule")
-    grabs = series_grabs(schedule) if grabs is None else grabs
-    seen = join_lookup(schedule.select(*SLOT, "grab"), _neighbours(grabs), [*SERIES, "grab"], known_rows=series_grab_bound)
+    grabs = stored_series_grabs(schedule) if grabs is None else grabs
+    seen = with_neighbours(schedule.select(*SLOT, "grab"), grabs, series_grab_bound)
     next_seen = F.lead("grab").over(Window.partitionBy(*SLOT).orderBy("grab"))
     # The first run that misses a slot follows one that lists it.
     missed = (F.col("next_grab") <= F.col("appointment")) & ~F.col("_next_seen").eqNullSafe(F.col("next_grab"))
-    slots = seen.withColumn("_next_seen", next_seen).groupBy(*SLOT).agg(
-        F.min("grab").alias("posted"), F.min(F.when(missed, F.col("next_grab"))).alias("booked")
+    return seen.withColumn("_next_seen", next_seen).groupBy(*SLOT).agg(
+        F.min("grab").alias("posted"),
+        F.min(F.when(missed, F.col("next_grab"))).alias("booked"),
+        F.max(F.when(F.col("grab") <= F.col("appointment"), F.col("grab"))).alias("last_seen"),
+        F.bool_or(F.col("prev_grab").isNull()).alias("at_start"),
     ).filter("posted <= appointment")
-    slots = join_lookup(slots, _series_grab_arrays(grabs), SERIES, size_rows=grabs, salt_by="appointment", known_rows=series_grab_bound)
-    return slots.select(
-        *SLOT,
-        "posted",
-        "booked",
-        F.element_at(_grabs_up_to_slot(), -1).alias("last_grab"),
-        F.get("grabs", F.lit(0)).alias("series_start"),
-    )
 
 
 # --------------------------------------------------------------------------

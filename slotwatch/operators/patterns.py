@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
-from slotwatch.functions.joins import join_lookup
 from slotwatch.keys import BOOK, CANCEL, DEFAULT_TZ, SERIES, SLOT
-from slotwatch.operators.lifecycle import series_grabs
+from slotwatch.operators.lifecycle import stored_series_grabs, with_neighbours
 from slotwatch.operators.waits import haversine_km, latest_coordinates
 
 # Features compared with how quickly a center's slots get booked.
@@ -26,21 +25,20 @@ def availability_intervals(
     """The schedule without loss as stretches of consecutive runs of a series
     that all list a slot; ``gone_grab`` is the first run after the stretch.
     ``grabs`` is as in ``first_bookings``."""
-    by_series = Window.partitionBy(*SERIES).orderBy("grab")
-    runs = (series_grabs(schedule) if grabs is None else grabs).select(
-        *SERIES, "grab", F.row_number().over(by_series).alias("_n"), F.lead("grab").over(by_series).alias("_next")
-    )
-    seen = join_lookup(schedule.select(*SLOT, "grab"), runs, [*SERIES, "grab"], known_rows=series_grab_bound)
-    # Run numbers and sightings advance together for as long as no run is missed.
-    stretch = F.col("_n") - F.row_number().over(Window.partitionBy(*SLOT).orderBy("grab"))
+    grabs = stored_series_grabs(schedule) if grabs is None else grabs
+    seen = with_neighbours(schedule.select(*SLOT, "grab"), grabs, series_grab_bound)
+    by_slot = Window.partitionBy(*SLOT).orderBy("grab")
+    # A stretch opens where the slot was not listed at the run before.
+    opens = (~F.lag("grab").over(by_slot).eqNullSafe(F.col("prev_grab"))).cast("int")
     return (
-        seen.withColumn("_stretch", stretch)
+        seen.withColumn("_opens", opens)
+        .withColumn("_stretch", F.sum("_opens").over(by_slot))
         .groupBy(*SLOT, "_stretch")
         .agg(
             F.min("grab").alias("from_grab"),
             F.max("grab").alias("to_grab"),
             F.count(F.lit(1)).alias("runs"),
-            F.max_by("_next", "grab").alias("gone_grab"),
+            F.max_by("next_grab", "grab").alias("gone_grab"),
         )
         .drop("_stretch")
     )
@@ -177,11 +175,11 @@ def booking_speed(
     half get booked. Slots listed at their series' first run are left out, as
     they were posted at an unknown time.
     """
-    posted = slots.filter("posted != series_start").select(
+    posted = slots.filter("not at_start").select(
         "id",
         "test",
         F.col("booked").isNotNull().alias("_booked"),
-        T.seconds_between("posted", F.coalesce("booked", "last_grab")).alias("_seconds"),
+        T.seconds_between("posted", F.coalesce("booked", "last_seen")).alias("_seconds"),
         F.datediff(T.local_date("appointment", tz), T.local_date("posted", tz)).alias("_window"),
     )
     features = posted.groupBy("id").agg(

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwatch.functions import time as T
-from slotwatch.functions.joins import join_lookup
 from slotwatch.keys import AVAILABLE, BOOK, DEFAULT_TZ, SERIES, SLOT
-from slotwatch.operators.lifecycle import grab_neighbours
+from slotwatch.operators.lifecycle import grab_neighbours, stored_series_grabs, with_neighbours
 from slotwatch.operators.prepare import last_grab
 
 ENTRIES = ("opening", "posted", "returned", "booked", "passed", "closing")
@@ -31,9 +30,9 @@ def slot_stock_ledger(
     returned - booked - passed = closing. ``grabs`` gives the (id, test, grab) table
     of the series if it is known already.
     """
-    runs = grab_neighbours(schedule if grabs is None else grabs)
+    grabs = stored_series_grabs(schedule) if grabs is None else grabs
     stock = schedule.filter("appointment >= grab").select(*SLOT, "grab")
-    seen = join_lookup(stock, runs, [*SERIES, "grab"], known_rows=series_grab_bound)
+    seen = with_neighbours(stock, grabs, series_grab_bound)
     by_slot = Window.partitionBy(*SLOT).orderBy("grab")
     seen = seen.withColumns({"before": F.lag("grab").over(by_slot), "after": F.lead("grab").over(by_slot)})
 
@@ -48,7 +47,7 @@ def slot_stock_ledger(
     here = entry("grab", closing=F.lit(True), posted=F.col("before").isNull(), returned=F.col("before").isNotNull() & came)
     later = entry("next_grab", opening=F.lit(True), passed=over, booked=went & ~over)
     sums = seen.select(*SERIES, F.inline(F.array(here, later))).groupBy(*SERIES, "grab").agg(*(F.sum(n).alias(n) for n in ENTRIES))
-    accounts = runs.filter("prev_grab is not null").select(*SERIES, "grab", F.col("prev_grab").alias("previous_grab"))
+    accounts = grab_neighbours(grabs).filter("prev_grab is not null").select(*SERIES, "grab", F.col("prev_grab").alias("previous_grab"))
     return accounts.join(sums, [*SERIES, "grab"], "left").fillna(0, list(ENTRIES))
 
 

@@ -23,9 +23,9 @@ SHORT_NOTICE = "short_notice_slots"
 
 def _by_slot(spark: SparkSession, data_dir: str, name: str = "free_slots") -> tuple[DataFrame, int | None, DataFrame]:
     """The sightings of a snapshot table, each once and by slot, the bound on its
-    (series, grab) pairs, and these pairs, found where the rows are read."""
+    (series, grab) pairs, and these pairs, found where the rows are read and stored."""
     seen = P.sightings(table(spark, data_dir, name))
-    return L.sightings_by_slot(seen.rows, seen.runs), seen.series_grab_bound, L.series_grabs(seen.rows)
+    return L.sightings_by_slot(seen.rows, seen.runs), seen.series_grab_bound, L.stored_series_grabs(seen.rows)
 
 
 def availability_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

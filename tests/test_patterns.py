@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from slotwatch.functions import joins
 from slotwatch.operators import lifecycle as L
 from slotwatch.operators import patterns as Pt
 from slotwatch.operators import prepare as P
@@ -68,3 +71,14 @@ def test_sightings_by_slot_are_whole_and_need_no_further_shuffle(spark):
     in_order = seen.selectExpr("*", "lead(grab) OVER (PARTITION BY id, test, appointment ORDER BY grab) AS next")
     above, below = in_order._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)
     assert "Exchange" not in above and "Exchange" in below
+
+
+def test_neighbouring_runs_fit_a_broadcast_with_64_runs_a_row(spark, monkeypatch):
+    # 200 runs; series 1 lists at some of them only, with gaps of more than 64 runs and at both ends of a word.
+    listed = [0, 1, 62, 63, 64, 65, 127, 128, 199]
+    rows = spark.range(200).selectExpr("explode(array(0L, 1L)) AS id", "'A' AS test", "id AS n").filter(F.col("id").eqNullSafe(0) | F.col("n").isin(listed))
+    rows = rows.selectExpr("id", "test", "TIMESTAMP_NTZ'2019-04-01 09:00:00' AS appointment", "TIMESTAMP_NTZ'2019-03-20 00:00:00' + make_dt_interval(0, n) AS grab")
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 50)
+    got = L.with_neighbours(rows, L.stored_series_grabs(rows))
+    assert spark_rows(got.drop("appointment")) == spark_rows(L.grab_neighbours(rows).select(got.drop("appointment").columns))
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
